@@ -8,8 +8,10 @@ from ledgerlens.functions.numeric import (
     below,
     fratio,
     money_mean,
+    exact_double,
     ratio,
     round_double,
+    round_fraction,
     round_ratio,
     unscaled,
 )
@@ -33,6 +35,7 @@ __all__ = [
     "day_name",
     "day_of_week",
     "event_time",
+    "exact_double",
     "fixed_text",
     "fratio",
     "iso_week",
@@ -43,6 +46,7 @@ __all__ = [
     "normalise_type",
     "ratio",
     "round_double",
+    "round_fraction",
     "round_ratio",
     "strip_blanks",
     "unscaled",

@@ -91,3 +91,19 @@ def above(num, den, k) -> Column:
 def below(num, den, k) -> Column:
     """Exact test ``num / den < k``; NULL unless ``den > 0``."""
     return F.when(_col(den) > 0, _col(num) < F.lit(k).cast("decimal(20,4)") * _col(den))
+
+
+def round_fraction(n: Column, d: Column, places: int = 2) -> Column:
+    """Exact ``n / d`` rounded half away from zero to ``places``, as DOUBLE.
+
+    ``n`` and ``d`` are integral DECIMAL(38,0) expressions, typically built from
+    ``unscaled`` amounts, that state a rational value exactly. NULL when ``d`` is 0.
+    """
+    scaled = n.cast("decimal(38,0)") * F.lit(10**places).cast("decimal(38,0)")
+    dd = d.cast("decimal(38,0)")
+    return F.when(dd != 0, round_unscaled(scaled, dd).cast("double") / F.lit(10.0**places))
+
+
+def exact_double(n: Column, d: Column) -> Column:
+    """The DOUBLE nearest to ``n / d`` for integral operands below 2**53; NULL when ``d`` is 0."""
+    return F.when(d != 0, n.cast("double") / d.cast("double"))

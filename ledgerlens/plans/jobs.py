@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import reconcile
+from ledgerlens.operators import anomalies, attribution, reconcile
 from ledgerlens.sources import load_ledgers, read_table
 
 
@@ -88,4 +88,126 @@ def slice_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-__all__ = ["load_ledgers"]
+# Spend, attribution and acquisition cost -------------------------------------------
+
+
+def spend_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    (s,) = _tables(spark, data_dir, "ad_spend")
+    return attribution.spend_trend(s)
+
+
+def date_spine(spark: SparkSession, data_dir: str) -> DataFrame:
+    (s,) = _tables(spark, data_dir, "ad_spend")
+    return attribution.date_spine(s)
+
+
+def channel_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    s, r = _tables(spark, data_dir, "ad_spend", "reported_revenue")
+    return attribution.channel_activity(s, r)
+
+
+def attribute_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
+    s, e = _tables(spark, data_dir, "ad_spend", "funnel_events")
+    return attribution.attribute_conversions(s, e)
+
+
+def cac_spend_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
+    s, e = _tables(spark, data_dir, "ad_spend", "funnel_events")
+    return attribution.cac_spend_weighted(s, e)
+
+
+def cac_vs_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    s, e = _tables(spark, data_dir, "ad_spend", "funnel_events")
+    return attribution.cac_vs_target(s, e, target=100)
+
+
+def cac_date_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    s, e = _tables(spark, data_dir, "ad_spend", "funnel_events")
+    return attribution.cac_date_overlap(s, e)
+
+
+def cac_direct(spark: SparkSession, data_dir: str) -> DataFrame:
+    s, e = _tables(spark, data_dir, "ad_spend", "funnel_events")
+    return attribution.cac_direct(s, e)
+
+
+def cac_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    s, e = _tables(spark, data_dir, "ad_spend", "funnel_events")
+    return attribution.cac_trend(s, e)
+
+
+# Anomalies ----------------------------------------------------------------------------
+
+
+def revenue_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    r, f = _tables(spark, data_dir, "reported_revenue", "finance_invoices")
+    return anomalies.revenue_inflation(r, f)
+
+
+def uninvoiced_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    r, f = _tables(spark, data_dir, "reported_revenue", "finance_invoices")
+    return anomalies.uninvoiced_days(r, f)
+
+
+def spend_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    (s,) = _tables(spark, data_dir, "ad_spend")
+    return anomalies.spend_outliers(s, k=2)
+
+
+def detect_misreporting(spark: SparkSession, data_dir: str) -> DataFrame:
+    r, f, s = _tables(spark, data_dir, "reported_revenue", "finance_invoices", "ad_spend")
+    return anomalies.detect_misreporting(r, f, s)
+
+
+def repeat_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
+    (e,) = _tables(spark, data_dir, "funnel_events")
+    return anomalies.repeat_conversions(e)
+
+
+def duplicate_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    (r,) = _tables(spark, data_dir, "reported_revenue")
+    return anomalies.duplicate_revenue(r)
+
+
+def duplicate_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    e, r = _tables(spark, data_dir, "funnel_events", "reported_revenue")
+    return anomalies.duplicate_summary(e, r)
+
+
+def duplicate_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    e, r = _tables(spark, data_dir, "funnel_events", "reported_revenue")
+    return anomalies.duplicate_attribution(e, r)
+
+
+def attribution_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
+    e, r = _tables(spark, data_dir, "funnel_events", "reported_revenue")
+    return anomalies.attribution_leakage(e, r)
+
+
+def large_variance_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    r, f = _tables(spark, data_dir, "reported_revenue", "finance_invoices")
+    return anomalies.large_variance_days(r, f)
+
+
+def duplicate_conversion_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    (e,) = _tables(spark, data_dir, "funnel_events")
+    return anomalies.duplicate_conversion_users(e)
+
+
+def revenue_without_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    r, s = _tables(spark, data_dir, "reported_revenue", "ad_spend")
+    return anomalies.revenue_without_spend(r, s)
+
+
+def misreporting_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    led = load_ledgers(spark, data_dir)
+    return anomalies.misreporting_flags(led.spend, led.events, led.reported, led.finance)
+
+
+def flag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return anomalies.flag_summary(misreporting_flags(spark, data_dir))
+
+
+def user_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    r, f = _tables(spark, data_dir, "reported_revenue", "finance_invoices")
+    return anomalies.user_anomalies(r, f)
