@@ -73,24 +73,36 @@ def round_double(x, places: int) -> Column:
     return F.round(_col(x).cast("double"), places)
 
 
+def _compare(num, den, k, op) -> Column:
+    # num / den op k  <=>  num op k * den for den > 0, and the reverse for den < 0.
+    n, d = _col(num), _col(den)
+    kd = F.lit(str(k)).cast("decimal(20,4)") * d
+    flipped = {">=": "<=", "<=": ">=", ">": "<", "<": ">"}[op]
+
+    def cmp(a, b, o):
+        return {">=": a >= b, "<=": a <= b, ">": a > b, "<": a < b}[o]
+
+    return F.when(d > 0, cmp(n, kd, op)).when(d < 0, cmp(n, kd, flipped))
+
+
 def at_least(num, den, k) -> Column:
-    """Exact test ``num / den >= k``; NULL unless ``den > 0``."""
-    return F.when(_col(den) > 0, _col(num) >= F.lit(k).cast("decimal(20,4)") * _col(den))
+    """Exact test ``num / den >= k``; NULL when ``den`` is 0 or NULL."""
+    return _compare(num, den, k, ">=")
 
 
 def at_most(num, den, k) -> Column:
-    """Exact test ``num / den <= k``; NULL unless ``den > 0``."""
-    return F.when(_col(den) > 0, _col(num) <= F.lit(k).cast("decimal(20,4)") * _col(den))
+    """Exact test ``num / den <= k``; NULL when ``den`` is 0 or NULL."""
+    return _compare(num, den, k, "<=")
 
 
 def above(num, den, k) -> Column:
-    """Exact test ``num / den > k``; NULL unless ``den > 0``."""
-    return F.when(_col(den) > 0, _col(num) > F.lit(k).cast("decimal(20,4)") * _col(den))
+    """Exact test ``num / den > k``; NULL when ``den`` is 0 or NULL."""
+    return _compare(num, den, k, ">")
 
 
 def below(num, den, k) -> Column:
-    """Exact test ``num / den < k``; NULL unless ``den > 0``."""
-    return F.when(_col(den) > 0, _col(num) < F.lit(k).cast("decimal(20,4)") * _col(den))
+    """Exact test ``num / den < k``; NULL when ``den`` is 0 or NULL."""
+    return _compare(num, den, k, "<")
 
 
 def round_fraction(n: Column, d: Column, places: int = 2) -> Column:

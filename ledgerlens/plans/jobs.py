@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import anomalies, attribution, reconcile
+from ledgerlens.operators import anomalies, attribution, funnel, reconcile, roas
 from ledgerlens.sources import load_ledgers, read_table
 
 
@@ -211,3 +211,79 @@ def flag_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     r, f = _tables(spark, data_dir, "reported_revenue", "finance_invoices")
     return anomalies.user_anomalies(r, f)
+
+
+# Return on ad spend -------------------------------------------------------------------
+
+
+def roas_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    s, r, f = _tables(spark, data_dir, "ad_spend", "reported_revenue", "finance_invoices")
+    return roas.roas_summary(s, r, f)
+
+
+def roas_allocated(spark: SparkSession, data_dir: str) -> DataFrame:
+    s, r, f = _tables(spark, data_dir, "ad_spend", "reported_revenue", "finance_invoices")
+    return roas.roas_allocated(s, r, f)
+
+
+def roas_date_matched(spark: SparkSession, data_dir: str) -> DataFrame:
+    s, r, f = _tables(spark, data_dir, "ad_spend", "reported_revenue", "finance_invoices")
+    return roas.roas_date_matched(s, r, f)
+
+
+def roas_user_matched(spark: SparkSession, data_dir: str) -> DataFrame:
+    s, r, f = _tables(spark, data_dir, "ad_spend", "reported_revenue", "finance_invoices")
+    return roas.roas_user_matched(s, r, f)
+
+
+def channel_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    s, r = _tables(spark, data_dir, "ad_spend", "reported_revenue")
+    return roas.channel_performance(s, r)
+
+
+def budget_reallocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    s, r, f, p = _tables(spark, data_dir, "ad_spend", "reported_revenue", "finance_invoices", "budget_plan")
+    return roas.budget_reallocation(s, r, f, p)
+
+
+# Funnel ---------------------------------------------------------------------------------
+
+
+def funnel_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    (e,) = _tables(spark, data_dir, "funnel_events")
+    return funnel.funnel_dropoff(e)
+
+
+def funnel_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    (e,) = _tables(spark, data_dir, "funnel_events")
+    return funnel.funnel_losses(e)
+
+
+def funnel_bottleneck(spark: SparkSession, data_dir: str) -> DataFrame:
+    (e,) = _tables(spark, data_dir, "funnel_events")
+    return funnel.funnel_bottleneck(e)
+
+
+def funnel_by_channel_tagged(spark: SparkSession, data_dir: str) -> DataFrame:
+    e, s = _tables(spark, data_dir, "funnel_events", "ad_spend")
+    return funnel.funnel_by_channel(e, s, mode="tagged")
+
+
+def funnel_by_channel_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    e, s = _tables(spark, data_dir, "funnel_events", "ad_spend")
+    return funnel.funnel_by_channel(e, s, mode="date_overlap")
+
+
+def funnel_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    (e,) = _tables(spark, data_dir, "funnel_events")
+    return funnel.funnel_users_approx(e)
+
+
+def event_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    (e,) = _tables(spark, data_dir, "funnel_events")
+    return funnel.event_timeline(e)
+
+
+def event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    (e,) = _tables(spark, data_dir, "funnel_events")
+    return funnel.event_type_counts(e)
