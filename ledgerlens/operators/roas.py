@@ -103,7 +103,7 @@ def roas_summary(spend: DataFrame, reported: DataFrame, finance: DataFrame, by:
 
 
 def allocated_measures(spend: DataFrame, reported: DataFrame, finance: DataFrame, by: str = "channel") -> DataFrame:
-    """Allocated ROAS per channel, published columns plus the unrounded ``_m`` and ``_f``.
+    """Allocated ROAS per channel: published columns plus unrounded ``_m``, ``_f`` and ``_alloc``.
 
     Total invoiced revenue is spread by share of spend.
 
@@ -141,12 +141,13 @@ def allocated_measures(spend: DataFrame, reported: DataFrame, finance: DataFrame
         ).alias("performance_tier"),
         m.alias("_m"),
         f.alias("_f"),
+        F.when(T != 0, exact_double(Fc * S, T * 100)).alias("_alloc"),
     )
 
 
 def roas_allocated(spend: DataFrame, reported: DataFrame, finance: DataFrame, by: str = "channel") -> DataFrame:
     """Reported against finance ROAS per channel, total invoiced revenue spread by share of spend."""
-    return allocated_measures(spend, reported, finance, by).drop("_m", "_f")
+    return allocated_measures(spend, reported, finance, by).drop("_m", "_f", "_alloc")
 
 
 def roas_date_matched(spend: DataFrame, reported: DataFrame, finance: DataFrame, by: str = "channel") -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.operators import anomalies, attribution, funnel, reconcile, roas
+from ledgerlens.operators import anomalies, attribution, funnel, profile, quality, reconcile, roas, scorecard
 from ledgerlens.sources import load_ledgers, read_table
 
 
@@ -287,3 +287,143 @@ def event_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     (e,) = _tables(spark, data_dir, "funnel_events")
     return funnel.event_type_counts(e)
+
+
+# Profiling ------------------------------------------------------------------------------
+
+
+def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.table_shapes(load_ledgers(spark, data_dir).by_table())
+
+
+def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.describe_numeric(load_ledgers(spark, data_dir).by_table())
+
+
+def describe_numeric_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.describe_numeric(load_ledgers(spark, data_dir).by_table(), approximate=True)
+
+
+def describe_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
+    (e,) = _tables(spark, data_dir, "funnel_events")
+    return profile.describe_categorical(e)
+
+
+def missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    return profile.missing_values(load_ledgers(spark, data_dir).by_table())
+
+
+def spend_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    (s,) = _tables(spark, data_dir, "ad_spend")
+    return profile.spend_share(s)
+
+
+def dataset_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    led = load_ledgers(spark, data_dir)
+    return profile.dataset_stats(led.spend, led.events, led.reported, led.finance)
+
+
+def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.constraint_violations(load_ledgers(spark, data_dir).by_table())
+
+
+# Scorecards and summaries ---------------------------------------------------------------
+
+
+def channel_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    s, e, r = _tables(spark, data_dir, "ad_spend", "funnel_events", "reported_revenue")
+    return scorecard.channel_scorecard(s, e, r)
+
+
+def efficiency_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    led = load_ledgers(spark, data_dir)
+    return scorecard.efficiency_scorecard(led.spend, led.events, led.reported, led.finance)
+
+
+def tier_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return scorecard.tier_distribution(efficiency_scorecard(spark, data_dir))
+
+
+def scorecard_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
+    led = load_ledgers(spark, data_dir)
+    card = scorecard.efficiency_scorecard(led.spend, led.events, led.reported, led.finance)
+    return scorecard.scorecard_highlights(card, funnel.funnel_losses(led.events))
+
+
+def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    led = load_ledgers(spark, data_dir)
+    return scorecard.executive_summary(led.spend, led.events, led.reported, led.finance)
+
+
+def summary_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    led = load_ledgers(spark, data_dir)
+    return scorecard.summary_metrics(led.spend, led.events, led.reported, led.finance, as_of="2024-07-01")
+
+
+# Data quality ---------------------------------------------------------------------------
+
+
+def check_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_row_counts(load_ledgers(spark, data_dir).by_table())
+
+
+def check_date_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_date_ranges(load_ledgers(spark, data_dir).by_table())
+
+
+def check_high_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    (e,) = _tables(spark, data_dir, "funnel_events")
+    return quality.check_high_activity(e)
+
+
+def check_duplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    (e,) = _tables(spark, data_dir, "funnel_events")
+    return quality.check_duplicate_events(e)
+
+
+def check_channel_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    (s,) = _tables(spark, data_dir, "ad_spend")
+    return quality.check_channel_spend(s)
+
+
+def check_total_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    (s,) = _tables(spark, data_dir, "ad_spend")
+    return quality.check_total_spend(s)
+
+
+def check_paid_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    (e,) = _tables(spark, data_dir, "funnel_events")
+    return quality.check_paid_users(e)
+
+
+def check_variance_tolerance(spark: SparkSession, data_dir: str) -> DataFrame:
+    r, f = _tables(spark, data_dir, "reported_revenue", "finance_invoices")
+    return quality.check_variance_tolerance(r, f)
+
+
+def check_invoice_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    r, f = _tables(spark, data_dir, "reported_revenue", "finance_invoices")
+    return quality.check_invoice_coverage(r, f)
+
+
+def check_funnel_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    (e,) = _tables(spark, data_dir, "funnel_events")
+    return quality.check_funnel_shape(e)
+
+
+def check_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.check_nulls(load_ledgers(spark, data_dir).by_table())
+
+
+def check_channel_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    s, r = _tables(spark, data_dir, "ad_spend", "reported_revenue")
+    return quality.check_channel_consistency(s, r)
+
+
+def check_date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    s, r, f = _tables(spark, data_dir, "ad_spend", "reported_revenue", "finance_invoices")
+    return quality.check_date_coverage(s, r, f)
+
+
+def quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.quality_suite(load_ledgers(spark, data_dir)).summary
