@@ -105,7 +105,12 @@ def funnel_losses(events: DataFrame, funnel: FunnelSpec = STANDARD_FUNNEL, thres
 
 def funnel_bottleneck(events: DataFrame, funnel: FunnelSpec = STANDARD_FUNNEL) -> DataFrame:
     """The stage or stages with the largest two-place drop-off, all ties kept."""
-    d = funnel_dropoff(events, funnel)
+    return bottleneck_of(funnel_dropoff(events, funnel))
+
+
+def bottleneck_of(dropoff: DataFrame) -> DataFrame:
+    """The largest-drop stage or stages of a ``funnel_dropoff`` result, ties kept."""
+    d = dropoff
     cand = d.withColumn("_first", F.min("stage_order").over(Window.partitionBy())).where(
         (F.col("stage_order") > F.col("_first")) & F.col("drop_off_rate").isNotNull()
     )

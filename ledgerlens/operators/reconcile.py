@@ -250,8 +250,12 @@ def missing_invoices(reported: DataFrame, finance: DataFrame) -> DataFrame:
 
 def missing_invoice_summary(reported: DataFrame, finance: DataFrame) -> DataFrame:
     """One-row rollup of ``missing_invoices``: count, amount and the channels affected."""
-    m = missing_invoices(reported, finance)
-    return m.agg(
+    return missing_invoice_rollup(missing_invoices(reported, finance))
+
+
+def missing_invoice_rollup(missing: DataFrame) -> DataFrame:
+    """Roll up a ``missing_invoices`` result: count, amount and sorted channel list."""
+    return missing.agg(
         F.count(F.lit(1)).alias("missing_invoice_count"),
         F.coalesce(F.sum("unverified_revenue"), _zero()).cast(MONEY).alias("total_unverified_revenue"),
         name_list("channel").alias("affected_campaigns"),

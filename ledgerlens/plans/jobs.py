@@ -10,7 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.operators import anomalies, attribution, funnel, profile, quality, reconcile, roas, scorecard
+import hashlib
+
+from ledgerlens import streaming
+from ledgerlens.plans import runs
 from ledgerlens.sources import load_ledgers, read_table
+from ledgerlens.sources.versioned import shared_root
 
 
 def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -426,4 +431,53 @@ def check_date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.quality_suite(load_ledgers(spark, data_dir)).summary
+    """The ten verdicts; every check's detail rows are kept beside them in the shared folder."""
+    return runs.quality_run(spark, load_ledgers(spark, data_dir), shared_root(spark, "quality_suite"))
+
+
+# Composite runs: results are kept as a committed version in the shared checkpoint folder.
+
+
+def ledger_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runs.ledger_load(spark, data_dir, shared_root(spark, "ledgers"))
+
+
+def reconciliation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runs.reconciliation_report(load_ledgers(spark, data_dir)).summary
+
+
+def metrics_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runs.metrics_export(spark, load_ledgers(spark, data_dir), shared_root(spark, "metrics_export"))
+
+
+def reconciliation_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runs.reconciliation_analysis_run(spark, load_ledgers(spark, data_dir), shared_root(spark, "reconciliation_analysis"))
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runs.dashboard_refresh(spark, load_ledgers(spark, data_dir), shared_root(spark, "dashboard"))
+
+
+def eda_profile_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runs.eda_profile_run(spark, load_ledgers(spark, data_dir), shared_root(spark, "eda_profile"))
+
+
+def misreporting_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runs.misreporting_review(spark, load_ledgers(spark, data_dir), shared_root(spark, "misreporting_review"))
+
+
+
+# Streams: state and results live under the shared checkpoint folder, one per source folder.
+
+
+def _stream_root(spark: SparkSession, name: str, data_dir: str) -> str:
+    key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return shared_root(spark, f"streams/{name}/{key}")
+
+
+def stream_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streaming.funnel_daily(spark, data_dir, _stream_root(spark, "funnel_daily", data_dir))
+
+
+def stream_daily_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streaming.daily_variance(spark, data_dir, _stream_root(spark, "daily_variance", data_dir))
