@@ -32,9 +32,9 @@ def _schema(table: str) -> str:
 
 
 def read_ledger_stream(spark: SparkSession, data_dir: str, table: str, max_files: int | None = None) -> DataFrame:
-    """A ledger stored as Parquet files under ``data_dir`` (``<table>.parquet`` or a folder
-    of that name), read as a file stream with its declared schema."""
-    reader = spark.readStream.schema(_schema(table)).option("pathGlobFilter", f"{table}.parquet")
+    """A ledger landing as Parquet files ``<table>*.parquet`` in ``data_dir``, read as a
+    file stream with its declared schema; each new file is picked up once."""
+    reader = spark.readStream.schema(_schema(table)).option("pathGlobFilter", f"{table}*.parquet")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(data_dir)
