@@ -17,13 +17,17 @@ def _split(src: str, dst: str, table: str, order_col: str, cut: float) -> None:
     con = duckdb.connect()
     n = con.execute(f"SELECT COUNT(*) FROM '{src}/{table}.parquet'").fetchall()[0][0]
     k = int(n * cut)
-    con.execute(f"""COPY (SELECT * FROM '{src}/{table}.parquet' ORDER BY {order_col} NULLS FIRST LIMIT {k})
+    con.execute(f"""COPY (SELECT * EXCLUDE (file_row_number)
+                          FROM read_parquet('{src}/{table}.parquet', file_row_number = true)
+                          ORDER BY {order_col} NULLS FIRST, file_row_number LIMIT {k})
                     TO '{dst}/{table}.parquet' (FORMAT parquet)""")
     return con, n, k
 
 
 def _add_rest(con, src, dst, table, order_col, k):
-    con.execute(f"""COPY (SELECT * FROM '{src}/{table}.parquet' ORDER BY {order_col} NULLS FIRST OFFSET {k})
+    con.execute(f"""COPY (SELECT * EXCLUDE (file_row_number)
+                          FROM read_parquet('{src}/{table}.parquet', file_row_number = true)
+                          ORDER BY {order_col} NULLS FIRST, file_row_number OFFSET {k})
                     TO '{dst}/{table}-2.parquet' (FORMAT parquet)""")
 
 
