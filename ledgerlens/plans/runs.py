@@ -27,7 +27,7 @@ from ledgerlens.operators import (
     roas,
     scorecard,
 )
-from ledgerlens.sources import Ledgers, read_table
+from ledgerlens.sources import Ledgers, first_delivery, read_table
 from ledgerlens.sources.versioned import commit, new_run_id, read_version, write_version
 
 
@@ -74,13 +74,6 @@ def _classify(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
     return good, bad
 
 
-def _first_delivery(events: DataFrame) -> DataFrame:
-    """One row per event_id: the earliest-ingested valid copy, every stored column kept."""
-    cols = [c for c in events.columns if c != "ingested_at"]
-    first = events.groupBy("event_id").agg(F.min(F.struct("ingested_at", *[c for c in cols if c != "event_id"])).alias("r"))
-    return first.select("event_id", *[F.col(f"r.{c}").alias(c) for c in events.columns if c != "event_id"])
-
-
 def ledger_load(spark: SparkSession, data_dir: str, out_root: str) -> DataFrame:
     """Load the four raw ledgers, quarantine bad dates, drop redelivered events, write them.
 
@@ -95,7 +88,7 @@ def ledger_load(spark: SparkSession, data_dir: str, out_root: str) -> DataFrame:
     for t, df in raw.items():
         good, bad = _classify(df, t)
         if t == "funnel_events":
-            good = _first_delivery(good)
+            good = first_delivery(good)
         write_version(good, out_root, t, run_id)
         quarantine.append(bad)
     write_version(reduce(lambda a, b: a.unionByName(b), quarantine), out_root, "quarantine", run_id)

@@ -4,6 +4,7 @@ from ledgerlens.sources.canonical import (
     daily_finance,
     daily_reported,
     daily_spend,
+    first_delivery,
     one_row,
     sized_broadcast,
     spend_rows,
@@ -25,6 +26,7 @@ __all__ = [
     "daily_finance",
     "daily_reported",
     "daily_spend",
+    "first_delivery",
     "load_ledgers",
     "one_row",
     "read_table",

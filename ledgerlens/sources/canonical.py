@@ -18,6 +18,18 @@ from ledgerlens.model import BROADCAST_ROW_LIMIT, MONEY
 _EVENT_FIELDS = ("ts", "user_id", "event_type", "channel", "campaign_id")
 
 
+def first_delivery(df: DataFrame, key: str = "event_id", order: str = "ingested_at") -> DataFrame:
+    """Keep, for each ``key``, the rows with the smallest ``order`` (the first delivery).
+
+    The minimum per key is a hash aggregation over two fixed-width columns, partially
+    aggregated map-side; the rows are then joined back on the key alone, so the small
+    side keeps its partitioning and the wide rows are shuffled once and never sorted
+    map-side. Copies of one key are few, so no key can dominate a task.
+    """
+    firsts = df.groupBy(key).agg(F.min(order).alias("_first_at"))
+    return df.join(firsts, key).where(F.col(order).eqNullSafe(F.col("_first_at"))).drop("_first_at")
+
+
 def valid_events(
     events: DataFrame,
     types: Iterable[str] | None = None,
@@ -34,9 +46,6 @@ def valid_events(
     so the result is the same as filtering afterwards. ``keep`` names the fields to
     carry (from ts, user_id, event_type, channel, campaign_id); ``event_id`` and
     ``date`` are always returned.
-
-    The de-duplication is a hash aggregation on event_id with a partial (map-side)
-    minimum, so a burst of copies of one id is folded before it is shuffled.
     """
     keep = [k for k in _EVENT_FIELDS if k in keep or k == "ts"]
     parsed = events.select(
@@ -50,14 +59,8 @@ def valid_events(
     ).where(F.col("ts").isNotNull())
     if types is not None:
         parsed = parsed.where(F.col("event_type").isin(list(types)))
-    first = parsed.groupBy("event_id").agg(
-        F.min(F.struct("ingested_at", *keep)).alias("first")
-    )
-    return first.select(
-        "event_id",
-        *[F.col(f"first.{k}").alias(k) for k in keep],
-        F.to_date(F.col("first.ts")).alias("date"),
-    )
+    first = first_delivery(parsed.select("event_id", "ingested_at", *keep))
+    return first.select("event_id", *keep, F.to_date("ts").alias("date"))
 
 
 def spend_rows(spend: DataFrame) -> DataFrame:
