@@ -270,29 +270,34 @@ SUITE = (
 )
 
 
-def run_checks(led: Ledgers) -> dict[str, DataFrame]:
-    """All thirteen checks with their defaults."""
+def run_checks(led: Ledgers, valid_events: DataFrame | None = None) -> dict[str, DataFrame]:
+    """All thirteen checks with their defaults.
+
+    ``valid_events`` may be events already loaded once (see ``sources.canonical_events``);
+    checks of stored rows always read ``led.events``.
+    """
     t = led.by_table()
+    ve = led.events if valid_events is None else valid_events
     return {
         "check_row_counts": check_row_counts(t),
         "check_date_ranges": check_date_ranges(t),
-        "check_high_activity": check_high_activity(led.events),
+        "check_high_activity": check_high_activity(ve),
         "check_duplicate_events": check_duplicate_events(led.events),
         "check_channel_spend": check_channel_spend(led.spend),
         "check_total_spend": check_total_spend(led.spend),
-        "check_paid_users": check_paid_users(led.events),
+        "check_paid_users": check_paid_users(ve),
         "check_variance_tolerance": check_variance_tolerance(led.reported, led.finance),
         "check_invoice_coverage": check_invoice_coverage(led.reported, led.finance),
-        "check_funnel_shape": check_funnel_shape(led.events),
+        "check_funnel_shape": check_funnel_shape(ve),
         "check_nulls": check_nulls(t),
         "check_channel_consistency": check_channel_consistency(led.spend, led.reported),
         "check_date_coverage": check_date_coverage(led.spend, led.reported, led.finance),
     }
 
 
-def quality_suite(led: Ledgers) -> QualityRun:
+def quality_suite(led: Ledgers, valid_events: DataFrame | None = None) -> QualityRun:
     """Ten verdicts, each the worst status over every detail row of its checks."""
-    checks = run_checks(led)
+    checks = run_checks(led, valid_events)
     rank = F.create_map(*[x for k, v in STATUS_RANK.items() for x in (F.lit(k), F.lit(v))])
     graded = _union([
         checks[c].select(F.lit(num).cast("int").alias("test_number"), F.lit(name).alias("test_name"), "status")

@@ -9,7 +9,7 @@ costs only the step it was in.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +27,7 @@ from ledgerlens.operators import (
     roas,
     scorecard,
 )
-from ledgerlens.sources import Ledgers, first_delivery, read_table
+from ledgerlens.sources import Ledgers, canonical_events, read_table
 from ledgerlens.sources.versioned import commit, new_run_id, read_version, write_version
 
 
@@ -42,6 +42,16 @@ def _counts(spark: SparkSession, root: str, run_id: str, names: list[str], label
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def _prepared(spark: SparkSession, led: Ledgers, root: str, run_id: str) -> Ledgers:
+    """The ledgers with events parsed and de-duplicated once, written and read back.
+
+    Every analysis of the run then reads the canonical events instead of repeating the
+    largest shuffle of the run; checks of stored rows keep using ``led.events``.
+    """
+    write_version(canonical_events(led.events), root, "canonical_events", run_id)
+    return replace(led, events=read_version(spark, root, "canonical_events", run_id))
+
+
 def _write_all(results: dict[str, DataFrame], root: str, run_id: str, fmt: str = "parquet") -> list[str]:
     for name, df in results.items():
         write_version(df, root, name, run_id, fmt)
@@ -55,8 +65,7 @@ def _classify(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
     """Split a raw ledger into rows with a usable date and quarantined rows with a reason."""
     col = DATE_COLUMN[table]
     if table == "funnel_events":
-        parsed = df.withColumn("event_ts", event_time(col)).withColumn("event_date", F.to_date("event_ts"))
-        good = parsed.where(F.col("event_ts").isNotNull())
+        good = None  # loaded by canonical_events, which also drops redeliveries
         bad = df.where(event_time(col).isNull()).select(
             F.lit(table).alias("table_name"),
             F.col(col).cast("string").alias("raw_value"),
@@ -88,7 +97,7 @@ def ledger_load(spark: SparkSession, data_dir: str, out_root: str) -> DataFrame:
     for t, df in raw.items():
         good, bad = _classify(df, t)
         if t == "funnel_events":
-            good = first_delivery(good)
+            good = canonical_events(df)
         write_version(good, out_root, t, run_id)
         quarantine.append(bad)
     write_version(reduce(lambda a, b: a.unionByName(b), quarantine), out_root, "quarantine", run_id)
@@ -166,7 +175,7 @@ def metric_tables(led: Ledgers, as_of: str = "2024-07-01") -> dict[str, DataFram
 def metrics_export(spark: SparkSession, led: Ledgers, out_root: str, fmt: str = "csv") -> DataFrame:
     """Write the six metric tables as headed files, then count each back from disk."""
     run_id = new_run_id()
-    names = _write_all(metric_tables(led), out_root, run_id, fmt)
+    names = _write_all(metric_tables(_prepared(spark, led, out_root, run_id)), out_root, run_id, fmt)
     commit(spark, out_root, run_id, names)
     return _counts(spark, out_root, run_id, names, "table_name", fmt)
 
@@ -190,7 +199,7 @@ def reconciliation_analysis_run(spark: SparkSession, led: Ledgers, out_root: str
     """
     run_id = new_run_id()
     write_version(quality.constraint_violations(led.by_table()), out_root, "constraint_violations", run_id)
-    s, e, r, f = led.spend, led.events, led.reported, led.finance
+    s, e, r, f = led.spend, _prepared(spark, led, out_root, run_id).events, led.reported, led.finance
 
     def step(name: str, df: DataFrame) -> DataFrame:
         write_version(df, out_root, name, run_id)
@@ -254,7 +263,7 @@ def dashboard_refresh(spark: SparkSession, led: Ledgers, out_root: str, date_sta
     The views point at the version just written, so a refresh replaces what they show.
     """
     run_id = new_run_id()
-    names = _write_all(dashboard_feeds(led, date_start, date_end, channel), out_root, run_id)
+    names = _write_all(dashboard_feeds(_prepared(spark, led, out_root, run_id), date_start, date_end, channel), out_root, run_id)
     write_version(attribution.date_spine(led.spend), out_root, "date_spine", run_id)
     write_version(roas.channel_performance(led.spend, led.reported), out_root, "channel_performance", run_id)
     commit(spark, out_root, run_id, names + list(DASHBOARD_VIEWS))
@@ -263,25 +272,27 @@ def dashboard_refresh(spark: SparkSession, led: Ledgers, out_root: str, date_sta
     return _counts(spark, out_root, run_id, names + list(DASHBOARD_VIEWS), "result_name")
 
 
-def eda_results(led: Ledgers) -> dict[str, DataFrame]:
+def eda_results(led: Ledgers, valid: Ledgers | None = None) -> dict[str, DataFrame]:
+    """The nine profiling results; ``valid`` may carry pre-loaded canonical events."""
     t = led.by_table()
+    v = valid or led
     return {
         "table_shapes": profile.table_shapes(t),
         "describe_numeric": profile.describe_numeric(t),
         "describe_categorical": profile.describe_categorical(led.events),
         "missing_values": profile.missing_values(t),
         "spend_share": profile.spend_share(led.spend),
-        "event_timeline": funnel.event_timeline(led.events),
-        "event_type_counts": funnel.event_type_counts(led.events),
+        "event_timeline": funnel.event_timeline(v.events),
+        "event_type_counts": funnel.event_type_counts(v.events),
         "daily_variance_filled": reconcile.daily_variance_filled(led.reported, led.finance),
-        "dataset_stats": profile.dataset_stats(led.spend, led.events, led.reported, led.finance),
+        "dataset_stats": profile.dataset_stats(led.spend, v.events, led.reported, led.finance),
     }
 
 
 def eda_profile_run(spark: SparkSession, led: Ledgers, out_root: str) -> DataFrame:
     """Produce and keep the nine profiling results; the input tables are only read."""
     run_id = new_run_id()
-    names = _write_all(eda_results(led), out_root, run_id)
+    names = _write_all(eda_results(led, _prepared(spark, led, out_root, run_id)), out_root, run_id)
     commit(spark, out_root, run_id, names)
     return _counts(spark, out_root, run_id, names, "result_name")
 
@@ -299,7 +310,7 @@ def review_lists(led: Ledgers) -> dict[str, DataFrame]:
 def misreporting_review(spark: SparkSession, led: Ledgers, out_root: str) -> DataFrame:
     """Produce and keep the five anomaly lists, each with its own severity."""
     run_id = new_run_id()
-    names = _write_all(review_lists(led), out_root, run_id)
+    names = _write_all(review_lists(_prepared(spark, led, out_root, run_id)), out_root, run_id)
     commit(spark, out_root, run_id, names)
     return _counts(spark, out_root, run_id, names, "result_name")
 
@@ -307,7 +318,7 @@ def misreporting_review(spark: SparkSession, led: Ledgers, out_root: str) -> Dat
 def quality_run(spark: SparkSession, led: Ledgers, out_root: str) -> DataFrame:
     """Run the validation suite, keep every check's detail rows beside it, return the verdicts."""
     run_id = new_run_id()
-    q = quality.quality_suite(led)
+    q = quality.quality_suite(led, valid_events=_prepared(spark, led, out_root, run_id).events)
     names = _write_all(q.checks, out_root, run_id)
     write_version(q.summary, out_root, "quality_suite", run_id)
     commit(spark, out_root, run_id, names + ["quality_suite"])

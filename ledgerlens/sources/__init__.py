@@ -1,6 +1,7 @@
 """Reading ledgers and deriving the canonical views the analyses share."""
 
 from ledgerlens.sources.canonical import (
+    canonical_events,
     daily_finance,
     daily_reported,
     daily_spend,
@@ -22,6 +23,7 @@ from ledgerlens.sources.tables import (
 __all__ = [
     "Ledgers",
     "MissingColumnError",
+    "canonical_events",
     "conform",
     "daily_finance",
     "daily_reported",

@@ -30,6 +30,17 @@ def first_delivery(df: DataFrame, key: str = "event_id", order: str = "ingested_
     return df.join(firsts, key).where(F.col(order).eqNullSafe(F.col("_first_at"))).drop("_first_at")
 
 
+CANONICAL_TIME = "event_ts"
+
+
+def canonical_events(events: DataFrame) -> DataFrame:
+    """Stored events with a valid time, one per event_id (the first delivery), every
+    stored column kept plus ``event_ts`` and ``event_date``. Loaded once and reused,
+    this spares every later analysis its own parse and de-duplication shuffle."""
+    parsed = events.withColumn(CANONICAL_TIME, event_time("event_time")).where(F.col(CANONICAL_TIME).isNotNull())
+    return first_delivery(parsed).withColumn("event_date", F.to_date(CANONICAL_TIME))
+
+
 def valid_events(
     events: DataFrame,
     types: Iterable[str] | None = None,
@@ -46,8 +57,24 @@ def valid_events(
     so the result is the same as filtering afterwards. ``keep`` names the fields to
     carry (from ts, user_id, event_type, channel, campaign_id); ``event_id`` and
     ``date`` are always returned.
+
+    Events already loaded by ``canonical_events`` (they carry ``event_ts``) are used as
+    they are, without a second parse or shuffle.
     """
     keep = [k for k in _EVENT_FIELDS if k in keep or k == "ts"]
+    if CANONICAL_TIME in events.columns:
+        # Already loaded: parsed, quarantined and de-duplicated once for the whole run.
+        ready = events.select(
+            "event_id",
+            F.col(CANONICAL_TIME).alias("ts"),
+            "user_id",
+            normalise_type("event_type").alias("event_type"),
+            "channel",
+            "campaign_id",
+        )
+        if types is not None:
+            ready = ready.where(F.col("event_type").isin(list(types)))
+        return ready.select("event_id", *keep, F.to_date("ts").alias("date"))
     parsed = events.select(
         "event_id",
         "ingested_at",

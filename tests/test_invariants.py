@@ -104,3 +104,19 @@ def test_quality_suite_grades_from_the_checks(spark, folder):
     nulls = [r.status for r in q.checks["check_nulls"].collect()]
     rank = {"PASS": 0, "WARNING": 1, "REVIEW": 2, "FAIL": 3}
     assert verdicts[9] == max(nulls, key=rank.get)
+
+
+@pytest.mark.parametrize("run", ["reconciliation_analysis_run", "dashboard_refresh", "eda_profile_run", "misreporting_review"])
+def test_run_results_equal_the_standalone_queries(spark, data_root, run):
+    folder = os.path.join(data_root, "odd")
+    counts = {r.result_name: r.row_count for r in getattr(jobs, run)(spark, folder).collect()}
+    for name, n in counts.items():
+        assert getattr(jobs, name)(spark, folder).count() == n, name
+
+
+def test_quality_suite_is_the_same_with_preloaded_events(spark, data_root):
+    from ledgerlens.operators import quality
+
+    folder = os.path.join(data_root, "odd")
+    direct = sorted(quality.quality_suite(load_ledgers(spark, folder)).summary.collect())
+    assert direct == sorted(jobs.quality_suite(spark, folder).collect())
