@@ -295,19 +295,23 @@ def run_checks(led: Ledgers, valid_events: DataFrame | None = None) -> dict[str,
     }
 
 
-def quality_suite(led: Ledgers, valid_events: DataFrame | None = None) -> QualityRun:
-    """Ten verdicts, each the worst status over every detail row of its checks."""
-    checks = run_checks(led, valid_events)
+def grade(checks: dict[str, DataFrame]) -> DataFrame:
+    """The ten verdicts from the checks' detail rows: the worst status per test."""
     rank = F.create_map(*[x for k, v in STATUS_RANK.items() for x in (F.lit(k), F.lit(v))])
     graded = _union([
         checks[c].select(F.lit(num).cast("int").alias("test_number"), F.lit(name).alias("test_name"), "status")
         for num, name, names in SUITE
         for c in names
     ])
-    summary = graded.groupBy("test_number", "test_name").agg(
+    return graded.groupBy("test_number", "test_name").agg(
         F.max_by("status", rank[F.col("status")]).alias("status")
     ).orderBy("test_number")
-    return QualityRun(summary=summary, checks=checks)
+
+
+def quality_suite(led: Ledgers, valid_events: DataFrame | None = None) -> QualityRun:
+    """Ten verdicts, each the worst status over every detail row of its checks."""
+    checks = run_checks(led, valid_events)
+    return QualityRun(summary=grade(checks), checks=checks)
 
 
 # Table constraints checked by ``constraint_violations``.

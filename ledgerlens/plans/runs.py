@@ -9,6 +9,7 @@ costs only the step it was in.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -52,9 +53,13 @@ def _prepared(spark: SparkSession, led: Ledgers, root: str, run_id: str) -> Ledg
     return replace(led, events=read_version(spark, root, "canonical_events", run_id))
 
 
-def _write_all(results: dict[str, DataFrame], root: str, run_id: str, fmt: str = "parquet") -> list[str]:
-    for name, df in results.items():
-        write_version(df, root, name, run_id, fmt)
+def _write_all(results: dict[str, DataFrame], root: str, run_id: str, fmt: str = "parquet",
+               parallel: int = 6) -> list[str]:
+    """Write independent results as concurrent Spark jobs; any failure fails the run."""
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = [pool.submit(write_version, df, root, name, run_id, fmt) for name, df in results.items()]
+        for f in futures:
+            f.result()
     return list(results)
 
 
@@ -198,26 +203,25 @@ def reconciliation_analysis_run(spark: SparkSession, led: Ledgers, out_root: str
     the bottleneck on the drop-off) read the written earlier result back.
     """
     run_id = new_run_id()
-    write_version(quality.constraint_violations(led.by_table()), out_root, "constraint_violations", run_id)
     s, e, r, f = led.spend, _prepared(spark, led, out_root, run_id).events, led.reported, led.finance
-
-    def step(name: str, df: DataFrame) -> DataFrame:
-        write_version(df, out_root, name, run_id)
-        return read_version(spark, out_root, name, run_id)
-
-    step("cac_spend_weighted", attribution.cac_spend_weighted(s, e))
-    step("roas_summary", roas.roas_summary(s, r, f))
-    step("daily_variance", reconcile.daily_variance(r, f))
-    step("variance_totals", reconcile.variance_totals(r, f))
-    mi = step("missing_invoices", reconcile.missing_invoices(r, f))
-    step("missing_invoice_summary", reconcile.missing_invoice_rollup(mi))
-    step("repeat_conversions", anomalies.repeat_conversions(e))
-    step("duplicate_revenue", anomalies.duplicate_revenue(r))
-    step("duplicate_summary", anomalies.duplicate_summary(e, r))
-    drop = step("funnel_dropoff", funnel.funnel_dropoff(e))
-    step("funnel_bottleneck", funnel.bottleneck_of(drop))
-    step("channel_scorecard", scorecard.channel_scorecard(s, e, r))
-    step("executive_summary", scorecard.executive_summary(s, e, r, f))
+    _write_all({
+        "constraint_violations": quality.constraint_violations(led.by_table()),
+        "cac_spend_weighted": attribution.cac_spend_weighted(s, e),
+        "roas_summary": roas.roas_summary(s, r, f),
+        "daily_variance": reconcile.daily_variance(r, f),
+        "variance_totals": reconcile.variance_totals(r, f),
+        "missing_invoices": reconcile.missing_invoices(r, f),
+        "repeat_conversions": anomalies.repeat_conversions(e),
+        "duplicate_revenue": anomalies.duplicate_revenue(r),
+        "duplicate_summary": anomalies.duplicate_summary(e, r),
+        "funnel_dropoff": funnel.funnel_dropoff(e),
+        "channel_scorecard": scorecard.channel_scorecard(s, e, r),
+        "executive_summary": scorecard.executive_summary(s, e, r, f),
+    }, out_root, run_id)
+    _write_all({
+        "missing_invoice_summary": reconcile.missing_invoice_rollup(read_version(spark, out_root, "missing_invoices", run_id)),
+        "funnel_bottleneck": funnel.bottleneck_of(read_version(spark, out_root, "funnel_dropoff", run_id)),
+    }, out_root, run_id)
     commit(spark, out_root, run_id, ["constraint_violations", *ANALYSIS_RESULTS])
     return _counts(spark, out_root, run_id, list(ANALYSIS_RESULTS), "result_name")
 
@@ -316,10 +320,14 @@ def misreporting_review(spark: SparkSession, led: Ledgers, out_root: str) -> Dat
 
 
 def quality_run(spark: SparkSession, led: Ledgers, out_root: str) -> DataFrame:
-    """Run the validation suite, keep every check's detail rows beside it, return the verdicts."""
+    """Run the validation suite, keep every check's detail rows beside it, return the verdicts.
+
+    The verdicts are graded from the detail rows as written, so no check runs twice.
+    """
     run_id = new_run_id()
-    q = quality.quality_suite(led, valid_events=_prepared(spark, led, out_root, run_id).events)
-    names = _write_all(q.checks, out_root, run_id)
-    write_version(q.summary, out_root, "quality_suite", run_id)
+    checks = quality.run_checks(led, valid_events=_prepared(spark, led, out_root, run_id).events)
+    names = _write_all(checks, out_root, run_id)
+    written = {n: read_version(spark, out_root, n, run_id) for n in names}
+    write_version(quality.grade(written), out_root, "quality_suite", run_id)
     commit(spark, out_root, run_id, names + ["quality_suite"])
     return read_version(spark, out_root, "quality_suite", run_id).orderBy("test_number")
