@@ -13,10 +13,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import count_text, exact_double, money_text, round_ratio, unscaled
+from ledgerlens.functions import count_text, event_time, exact_double, money_text, round_ratio, unscaled
 from ledgerlens.functions.numeric import round_unscaled
 from ledgerlens.model import MONEY, STANDARD_FUNNEL
-from ledgerlens.sources import daily_spend, one_row, spend_rows, valid_events
+from ledgerlens.sources import daily_spend, first_delivery, one_row, spend_rows, valid_events
 
 # Money columns profiled by ``describe_numeric``: (table, column).
 MONEY_COLUMNS = (
@@ -187,3 +187,33 @@ def dataset_stats(spend: DataFrame, events: DataFrame, reported: DataFrame, fina
         row("VARIANCE", "Revenue Gap", money_text(F.col("rep") - F.col("fin"), 0), F.lit("Reported minus invoiced")),
     )
     return one.select(F.inline(stats))
+
+
+# Lateness thresholds reported by ``ingestion_lag``: column name and interval.
+LAG_THRESHOLDS = (("late_1h", "1 hour"), ("late_1d", "1 day"), ("late_7d", "7 days"), ("late_30d", "30 days"))
+
+
+def ingestion_lag(events: DataFrame) -> DataFrame:
+    """How late valid events land, per event date: events, events ingested more than
+    1 hour, 1 day, 7 days and 30 days after their event time, and the largest lag in hours.
+
+    Sizes the window a streaming consumer must keep open for late events. One
+    aggregation per day after the first-delivery de-duplication; ``ingested_at`` of the
+    first delivery is the landing time.
+    """
+    ev = events
+    if "event_ts" in ev.columns:
+        landed = ev.select(F.col("event_ts").alias("ts"), "ingested_at")
+    else:
+        parsed = ev.select("event_id", "ingested_at", event_time("event_time").alias("ts")).where(F.col("ts").isNotNull())
+        landed = first_delivery(parsed).select("ts", "ingested_at")
+    lag_us = F.expr("timestampdiff(MICROSECOND, ts, ingested_at)")
+    return (
+        landed.groupBy(F.to_date("ts").alias("event_date"))
+        .agg(
+            F.count(F.lit(1)).alias("events"),
+            *[F.count_if(F.col("ingested_at") > F.col("ts") + F.expr(f"INTERVAL {iv}")).alias(name) for name, iv in LAG_THRESHOLDS],
+            (F.max(lag_us) / F.lit(3.6e9)).alias("max_lag_hours"),
+        )
+        .orderBy("event_date")
+    )

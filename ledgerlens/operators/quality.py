@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import at_most, event_time, money_mean, ratio, round_ratio
+from ledgerlens.functions import at_most, event_time, money_mean, name_list, ratio, round_ratio
 from ledgerlens.model import MONEY, PERIOD_END, PERIOD_START, ROW_COUNT_BOUNDS, STANDARD_FUNNEL, STATUS_RANK
 from ledgerlens.operators.anomalies import checkouts
 from ledgerlens.operators.funnel import _with_neighbours, stage_counts
@@ -383,5 +383,31 @@ __all__ = [
     "check_variance_tolerance",
     "constraint_violations",
     "quality_suite",
+    "restated_spend",
     "run_checks",
 ]
+
+
+def restated_spend(spend: DataFrame) -> DataFrame:
+    """(date, campaign) keys whose spend was exported as several rows with different amounts.
+
+    Split ad sets and restatements both look like this; the spread between the smallest
+    and largest amount shows how much a naive dedup could lose. Exact copies alone (one
+    distinct amount) are not listed.
+    """
+    g = (
+        spend.where(F.col("date").isNotNull() & F.col("campaign_id").isNotNull())
+        .groupBy("date", "campaign_id")
+        .agg(
+            name_list("channel").alias("channels"),
+            F.count(F.lit(1)).alias("rows"),
+            F.count_distinct("spend").alias("distinct_amounts"),
+            F.min("spend").alias("min_spend"),
+            F.max("spend").alias("max_spend"),
+            F.sum(F.coalesce("spend", F.lit(0))).cast(MONEY).alias("total_spend"),
+        )
+    )
+    return g.where(F.col("distinct_amounts") > 1).select(
+        "date", "campaign_id", "channels", "rows", "distinct_amounts", "min_spend", "max_spend",
+        (F.col("max_spend") - F.col("min_spend")).cast(MONEY).alias("spread"), "total_spend",
+    ).orderBy("date", "campaign_id")

@@ -481,3 +481,16 @@ def stream_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_variance(spark: SparkSession, data_dir: str) -> DataFrame:
     return streaming.daily_variance(spark, data_dir, _stream_root(spark, "daily_variance", data_dir))
+
+
+# Added checks of the feeds --------------------------------------------------------------
+
+
+def ingestion_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    (e,) = _tables(spark, data_dir, "funnel_events")
+    return profile.ingestion_lag(e)
+
+
+def restated_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    (s,) = _tables(spark, data_dir, "ad_spend")
+    return quality.restated_spend(s)
