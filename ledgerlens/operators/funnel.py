@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import round_ratio
+from ledgerlens.functions import name_list, round_ratio, strip_blanks
 from ledgerlens.model import STANDARD_FUNNEL, FunnelSpec
 from ledgerlens.operators.attribution import channel_lookup, tag_key
 from ledgerlens.sources import sized_broadcast, spend_rows, valid_events
@@ -180,3 +180,35 @@ def event_type_counts(events: DataFrame) -> DataFrame:
     """Frequency of every normalised event type among valid events, unknown types included."""
     ev = valid_events(events, keep=("ts", "event_type"))
     return ev.groupBy("event_type").agg(F.count(F.lit(1)).alias("count")).orderBy(F.desc("count"), "event_type")
+
+
+def campaign_key(col: str = "campaign_id"):
+    """A campaign tag as sent by the tag feed, with a pasted query string and white space removed."""
+    return strip_blanks(F.regexp_replace(F.col(col), r"\?.*$", ""))
+
+
+def funnel_by_campaign(events: DataFrame, spend: DataFrame, funnel: FunnelSpec = STANDARD_FUNNEL) -> DataFrame:
+    """Distinct users per stage for each spend campaign, zero-filled.
+
+    An event belongs to a campaign when its tag, with any pasted query string cut off
+    and trimmed, equals the campaign id exactly. The campaign list (small, broadcast
+    after a size check) carries the campaign's spend channels. Events are reduced to
+    distinct (campaign, stage, user) before counting, so one campaign carrying a large
+    share of all events is spread over the shuffle by user.
+    """
+    campaigns = (
+        spend.where(F.col("campaign_id").isNotNull())
+        .groupBy("campaign_id")
+        .agg(name_list("channel").alias("channels"))
+    )
+    ev = valid_events(events, types=funnel.stages, keep=("ts", "user_id", "event_type", "campaign_id"))
+    tagged = ev.where(F.col("user_id").isNotNull()).select(
+        campaign_key().alias("campaign_id"), "event_type", "user_id"
+    ).distinct()
+    pairs = tagged.join(sized_broadcast(campaigns.select("campaign_id")), "campaign_id")
+    counts = pairs.groupBy("campaign_id").pivot("event_type", list(funnel.stages)).agg(F.count_distinct("user_id"))
+    j = campaigns.join(counts, "campaign_id", "left")
+    return j.select(
+        "campaign_id", "channels",
+        *[F.coalesce(F.col(s), F.lit(0)).cast("bigint").alias(s) for s in funnel.stages],
+    ).orderBy("campaign_id")

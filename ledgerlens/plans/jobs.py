@@ -494,3 +494,8 @@ def ingestion_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def restated_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     (s,) = _tables(spark, data_dir, "ad_spend")
     return quality.restated_spend(s)
+
+
+def funnel_by_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
+    e, s = _tables(spark, data_dir, "funnel_events", "ad_spend")
+    return funnel.funnel_by_campaign(e, s)
