@@ -121,7 +121,10 @@ def bottleneck_of(dropoff: DataFrame) -> DataFrame:
 
 
 def _pivot_users(pairs: DataFrame, channels: DataFrame, funnel: FunnelSpec, by: str) -> DataFrame:
-    counts = pairs.groupBy(by).pivot("event_type", list(funnel.stages)).agg(F.count_distinct("user_id"))
+    # Distinct (key, stage, user) triples first, then a plain count per pivot cell: one
+    # aggregation instead of a distinct aggregate per stage (which expands every row).
+    triples = pairs.select(by, "event_type", "user_id").distinct()
+    counts = triples.groupBy(by).pivot("event_type", list(funnel.stages)).count()
     j = channels.join(counts, by, "left")
     return j.select(F.col(by), *[F.coalesce(F.col(s), F.lit(0)).cast("bigint").alias(s) for s in funnel.stages])
 
@@ -206,7 +209,7 @@ def funnel_by_campaign(events: DataFrame, spend: DataFrame, funnel: FunnelSpec =
         campaign_key().alias("campaign_id"), "event_type", "user_id"
     ).distinct()
     pairs = tagged.join(sized_broadcast(campaigns.select("campaign_id")), "campaign_id")
-    counts = pairs.groupBy("campaign_id").pivot("event_type", list(funnel.stages)).agg(F.count_distinct("user_id"))
+    counts = pairs.groupBy("campaign_id").pivot("event_type", list(funnel.stages)).count()
     j = campaigns.join(counts, "campaign_id", "left")
     return j.select(
         "campaign_id", "channels",
