@@ -47,6 +47,25 @@ LEDGER_SCHEMAS: dict[str, list[tuple[str, str]]] = {
     ],
 }
 
+# Columns a ledger cannot do without; the others load as typed NULL when absent.
+REQUIRED_COLUMNS = {
+    "ad_spend": ("date", "channel", "spend"),
+    "funnel_events": ("event_time", "user_id", "event_type"),
+    "reported_revenue": ("report_date", "channel", "reported_revenue"),
+    "finance_invoices": ("invoice_date", "actual_revenue"),
+    "budget_plan": ("channel", "spend_delta"),
+}
+
+# Other spellings of ledger columns found in older exports, mapped to the declared names.
+COLUMN_ALIASES = {
+    "ad_spend": {"campaign": "channel", "currency": "spend_currency"},
+    "funnel_events": {"event": "event_type", "event_date": "event_time", "timestamp": "event_time", "ts": "event_time",
+                      "campaign": "channel"},
+    "reported_revenue": {"date": "report_date", "campaign": "channel", "revenue": "reported_revenue"},
+    "finance_invoices": {"date": "invoice_date", "revenue": "actual_revenue"},
+    "budget_plan": {},
+}
+
 LEDGER_TABLES = ("ad_spend", "funnel_events", "reported_revenue", "finance_invoices")
 
 # The column that dates each row of a ledger.

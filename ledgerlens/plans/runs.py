@@ -66,8 +66,12 @@ def _write_all(results: dict[str, DataFrame], root: str, run_id: str, fmt: str =
 # Ledger load --------------------------------------------------------------------------
 
 
-def _classify(df: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
-    """Split a raw ledger into rows with a usable date and quarantined rows with a reason."""
+def parse_temporal(df: DataFrame, table: str) -> tuple[DataFrame | None, DataFrame]:
+    """Split a raw ledger into rows with a usable date and quarantined rows with a reason.
+
+    For the funnel feed the good rows come from ``canonical_events`` (which also drops
+    redeliveries), so only the rejected rows are returned here.
+    """
     col = DATE_COLUMN[table]
     if table == "funnel_events":
         good = None  # loaded by canonical_events, which also drops redeliveries
@@ -97,10 +101,10 @@ def ledger_load(spark: SparkSession, data_dir: str, out_root: str) -> DataFrame:
     read always equal the sum of the other three.
     """
     run_id = new_run_id()
-    raw = {t: read_table(spark, data_dir, t) for t in LEDGER_TABLES}
+    raw = {t: read_table(spark, data_dir, t, strict=True) for t in LEDGER_TABLES}
     quarantine = []
     for t, df in raw.items():
-        good, bad = _classify(df, t)
+        good, bad = parse_temporal(df, t)
         if t == "funnel_events":
             good = canonical_events(df)
         write_version(good, out_root, t, run_id)

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.model import LEDGER_SCHEMAS
+from ledgerlens.model import COLUMN_ALIASES, LEDGER_SCHEMAS, REQUIRED_COLUMNS
 
 
 class MissingColumnError(ValueError):
@@ -18,29 +18,44 @@ def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{data_dir.rstrip('/')}/{name}.{fmt}"
 
 
-def conform(df: DataFrame, name: str) -> DataFrame:
+def conform(df: DataFrame, name: str, strict: bool = False) -> DataFrame:
     """Select the declared columns of table ``name`` in declared order and types.
 
-    Fails when a declared column is missing; extra stored columns are dropped. A cast
-    between equal types is removed by the optimizer, so a conforming Parquet scan
-    stays a plain scan with its filters and column pruning intact.
+    Older exports spell some columns differently (``event`` for ``event_type``, ``date``
+    for ``report_date``, ``campaign`` for ``channel``); those are renamed. A missing
+    required column fails; a missing optional one loads as a typed NULL, except a
+    missing ``event_id``, which is numbered so every stored event stays its own event.
+    With ``strict`` every declared column is required. Extra stored columns are
+    dropped. A cast between equal types is removed by the
+    optimizer, so a conforming Parquet scan keeps its pushed filters and pruning.
     """
     declared = LEDGER_SCHEMAS[name]
     have = {c.lower(): c for c in df.columns}
-    missing = [c for c, _ in declared if c.lower() not in have]
+    for alt, canonical in COLUMN_ALIASES.get(name, {}).items():
+        if canonical not in have and alt in have:
+            have[canonical] = have[alt]
+    required = [c for c, _ in declared] if strict else REQUIRED_COLUMNS.get(name, [c for c, _ in declared])
+    missing = [c for c in required if c.lower() not in have]
     if missing:
         raise MissingColumnError(f"{name}: missing required column(s) {', '.join(missing)}")
+    types = dict(df.dtypes)
     cols = []
     for c, t in declared:
+        if c.lower() not in have:
+            if c == "event_id":
+                cols.append(F.monotonically_increasing_id().alias(c))
+            else:
+                cols.append(F.lit(None).cast(t).alias(c))
+            continue
         src = F.col(have[c.lower()])
-        if dict(df.dtypes)[have[c.lower()]] == t:
+        if types[have[c.lower()]] == t:
             cols.append(src.alias(c))
         else:
-            cols.append(src.try_cast(t).alias(c))
+            cols.append(src.cast("string").try_cast(t).alias(c) if t.startswith("decimal") else src.try_cast(t).alias(c))
     return df.select(*cols)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet", strict: bool = False) -> DataFrame:
     """Read one stored table (Parquet, or CSV with a header) and conform it to its schema."""
     path = table_path(data_dir, name, fmt)
     if fmt == "parquet":
@@ -49,7 +64,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
         raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
     else:
         raise ValueError(f"unsupported format {fmt!r}")
-    return conform(raw, name)
+    return conform(raw, name, strict)
 
 
 @dataclass(frozen=True)
