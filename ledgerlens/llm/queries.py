@@ -8,8 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import contamination, fingerprints, hosts, jaccard, language, quality, toxicity
+from ledgerlens.llm import archives, contamination, fingerprints, hosts, jaccard, language, personal, pieces, quality, toxicity
 from ledgerlens.llm.labelled import labelled_sample, remainder
+from ledgerlens.llm.storage import checkpointed
 
 QUALITY_SAMPLE = 2000
 TOXICITY_SAMPLE = 1000
@@ -73,3 +74,34 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document beside those of an edited version."""
     return fingerprints.fingerprint_versions(table(spark, data_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and digest of the strictly matched personal data of every document, and all selected spans."""
+    found = personal.find_personal_data(table(spark, data_dir, "documents").select("doc_id", "text"))
+    kinds = F.transform("strict", lambda s: s["kind"])
+    counts = [
+        F.size(F.filter(kinds, lambda k: k == F.lit(i))).cast("long").alias(f"n_{kind}") for i, kind in enumerate(personal.KINDS)
+    ]
+    return found.select(
+        "doc_id", *counts, F.sha2(personal.described_spans(F.col("strict")), 256).alias("base_sha256"),
+        personal.described_spans(F.col("spans")).alias("spans"),
+    )
+
+
+def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive every page and index the captures. Pages carry no time, so they count as captured
+    one second apart in the order of their ids."""
+    captured = F.date_format(F.timestamp_seconds(F.lit(1_704_067_200) + F.col("page_id")), "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    index = archives.archive_pages(table(spark, data_dir, "pages").withColumn("captured_at", captured))
+    return index.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured_at")
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Piece ids of every document, and whether they decode to its text."""
+    documents = table(spark, data_dir, "documents").select("doc_id", "text")
+    model = pieces.piece_table(spark, pieces.default_model())
+    encoded = checkpointed(pieces.encode(documents, model))
+    decoded = pieces.decode(encoded, model).select("doc_id", "ids", F.xxhash64("text").alias("decoded"))
+    original = documents.select("doc_id", F.xxhash64("text").alias("original"))
+    return decoded.join(original, "doc_id").select("doc_id", "ids", (F.col("decoded") == F.col("original")).alias("round_trip"))
