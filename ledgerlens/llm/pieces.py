@@ -48,40 +48,46 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(marked, F.lit(f"(?s).[^{SPACE}]{{0,{LONG_WORD - 1}}}"), F.lit(0))
 
 
-def best_path(word: Column, edges: Column, byte_ids: Column) -> Column:
-    """Ids along the best path. ``edges`` (end, start, score, id) are ordered by their end.
+def best_path(edges: Column) -> Column:
+    """Pieces along the best path. ``edges`` (``end``, ``start``, ``score``, ``ids``) reach every
+    position; in order of their ends, each extends the best path to its start."""
+    path = lambda score, ids: F.struct(score.alias("score"), ids.alias("ids"))
 
-    A character without a piece is spelled in UTF-8 byte pieces, at a cost above any score.
-    """
-    start = F.struct(F.lit(0.0).alias("score"), F.array().cast("array<int>").alias("ids"))
+    def extend(paths: Column, edge: Column) -> Column:
+        longer = let(F.get(paths, edge["start"]), lambda p: path(p["score"] + edge["score"], F.concat(p["ids"], edge["ids"])))
+        last = F.element_at(paths, -1)
+        return F.when(edge["end"] == F.size(paths), F.array_append(paths, longer)).when(
+            F.get(paths, edge["start"])["score"] + edge["score"] > last["score"],
+            F.array_append(F.slice(paths, 1, F.size(paths) - 1), longer),
+        ).otherwise(paths)
 
-    def extend(paths: Column, end: Column) -> Column:
-        into = F.filter(edges, lambda e: e["end"] == end)
-        reached = F.transform(into, lambda e: let(F.get(paths, e["start"]), lambda p: F.struct(
-            (p["score"] + e["score"]).alias("score"), F.array_append(p["ids"], e["id"]).alias("ids"))))
-        letter = F.hex(F.encode(F.substring(word, end, F.lit(1)), "utf-8"))
-        spelled = F.transform(F.sequence(F.lit(1), F.length(letter), F.lit(2)), lambda i: F.get(
-            byte_ids, F.conv(F.substring(letter, i, F.lit(2)), 16, 10).cast("int")))
-        fallback = let(F.get(paths, end - 1), lambda p: F.array(F.struct(
-            (p["score"] - 1e3 * PIECE_COST).alias("score"), F.concat(p["ids"], spelled).alias("ids"))))
-        return F.array_append(paths, F.array_max(F.when(F.size(reached) > 0, reached).otherwise(fallback)))
-
-    return F.aggregate(F.sequence(F.lit(1), F.length(word)), F.array(start), extend, lambda p: F.element_at(p, -1)["ids"])
+    start = F.array(path(F.lit(0.0), F.array().cast("array<int>")))
+    return F.aggregate(F.array_sort(edges), start, extend, lambda paths: F.element_at(paths, -1)["ids"])
 
 
 def encode_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
-    """``word`` and its ``ids`` for each different ``word``. The piece table is bounded by its model."""
+    """``word`` and its ``ids`` for each different ``word``. The piece table is bounded by its model.
+
+    A character without a piece is spelled in UTF-8 byte pieces, at a cost above any score.
+    """
     table = pieces.where("byte IS NULL").select("piece", "id", "score")
     longest = table.agg(F.max(F.length("piece"))).first()[0]
     byte_ids = F.array(*(F.lit(r["id"]) for r in pieces.where("byte IS NOT NULL").orderBy("byte").collect()))
+    letter = F.hex(F.encode("piece", "utf-8"))
+    spelled = F.transform(F.sequence(F.lit(1), F.length(letter), F.lit(2)), lambda i: F.get(
+        byte_ids, F.conv(F.substring(letter, i, F.lit(2)), 16, 10).cast("int")))
     places = words.distinct().select("word", F.explode(F.sequence(F.lit(1), F.length("word"))).alias("from"))
     spans = places.select("word", "from", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.length("word") - F.col("from") + 1))).alias("size"))
-    edge = F.struct((F.col("from") + F.col("size") - 1).alias("end"), (F.col("from") - 1).alias("start"), "score", "id")
+    edge = F.struct(
+        (F.col("from") + F.col("size") - 1).alias("end"), (F.col("from") - 1).alias("start"),
+        F.coalesce("score", F.lit(-1e3 * PIECE_COST)).alias("score"), F.when(F.col("id").isNull(), spelled).otherwise(F.array("id")).alias("ids"),
+    )
     lattice = (
         spans.withColumn("piece", F.substring("word", F.col("from"), F.col("size")))
-        .join(F.broadcast(table), "piece", "left").groupBy("word").agg(F.collect_list(F.when(F.col("id").isNotNull(), edge)).alias("edges"))
+        .join(F.broadcast(table), "piece", "left").where("id IS NOT NULL OR size = 1")
+        .groupBy("word").agg(F.collect_list(edge).alias("edges"))
     )
-    return lattice.select("word", best_path(F.col("word"), F.col("edges"), byte_ids).alias("ids"))
+    return lattice.select("word", best_path(F.col("edges")).alias("ids"))
 
 
 def encode(documents: DataFrame, pieces: DataFrame) -> DataFrame:
