@@ -104,16 +104,30 @@ def signatures(documents: DataFrame, rule: Similarity, ranks: np.ndarray) -> Dat
     return documents.select("doc_id", "text").mapInPandas(sign, "doc_id long, n long, digest binary, prefix array<long>")
 
 
-def verified(pairs: DataFrame, documents: DataFrame, rule: Similarity) -> DataFrame:
-    """The pairs (``a``, ``b``) of document ids whose whole texts meet the rule."""
-    pairs = checkpointed(pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+def with_both(pairs: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """``pairs`` (``a``, ``b``) with the ``column`` of both documents as ``<column>_a`` and ``<column>_b``."""
     ids = pairs.select(F.explode(F.array("a", "b")).alias("wanted")).distinct()
-    # few ids: read the documents past them; else let both sides be shuffled
+    # few ids: read the rows past them; else let both sides be shuffled
     if pairs.count() <= BROADCAST_PAIRS:
         ids = F.broadcast(ids)
-    texts = documents.select("doc_id", "text").join(ids, F.col("doc_id") == F.col("wanted"), "left_semi")
-    left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
-    right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
+    rows = rows.select("doc_id", column).join(ids, F.col("doc_id") == F.col("wanted"), "left_semi")
+    for side in ("a", "b"):
+        pairs = pairs.join(rows.select(F.col("doc_id").alias(side), F.col(column).alias(f"{column}_{side}")), side)
+    return pairs
+
+
+def verified(pairs: DataFrame, documents: DataFrame, signed: DataFrame, rule: Similarity) -> DataFrame:
+    """The pairs (``a``, ``b``) of document ids whose whole texts meet the rule.
+
+    What two prefixes share, plus all that follows one of them, bounds the overlap. Pairs
+    that can't reach the rule are dropped before any text is moved.
+    """
+    pairs = checkpointed(pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    heads = signed.select("doc_id", F.struct("n", "prefix").alias("head"))
+    rest = lambda head: head["n"] - F.size(head["prefix"])
+    x, y = F.col("head_a"), F.col("head_b")
+    bound = F.size(F.array_intersect(x["prefix"], y["prefix"])) + F.greatest(rest(x), rest(y))
+    pairs = checkpointed(with_both(pairs, heads, "head").where(bound >= rule.overlap(x["n"] + y["n"])).select("a", "b"))
 
     def compare(batches):
         for batch in batches:
@@ -124,7 +138,7 @@ def verified(pairs: DataFrame, documents: DataFrame, rule: Similarity) -> DataFr
                 linked.append(rule.parts * shared >= rule.least * (len(x) + len(y) - shared))
             yield batch.loc[linked, ["a", "b"]]
 
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b").mapInPandas(compare, "a long, b long")
+    return with_both(pairs, documents, "text").mapInPandas(compare, "a long, b long")
 
 
 def similar_documents(documents: DataFrame, rule: Similarity = Similarity()) -> DataFrame:
@@ -164,7 +178,7 @@ def similar_documents(documents: DataFrame, rule: Similarity = Similarity()) ->
 
     within = members.where("text <> hub").select(F.col("hub").alias("a"), F.col("text").alias("b"))
     stars = possible(shared).select(F.col("other").alias("a"), F.col("hub").alias("b"))
-    links = checkpointed(verified(stars.union(within), documents, rule))
+    links = checkpointed(verified(stars.union(within), documents, signed, rule))
 
     # candidates that the first comparisons left apart
     found = connected_components(links)
@@ -190,7 +204,7 @@ def similar_documents(documents: DataFrame, rule: Similarity = Similarity()) ->
     )
     across = possible(spread.join(outside, "shingle").where("component <> other_component"))
     across = across.select(F.col("text").alias("a"), F.col("other_text").alias("b"))
-    links = links.union(verified(across.union(apart_within), documents, rule))
+    links = links.union(verified(across.union(apart_within), documents, signed, rule))
 
     components = connected_components(links)
     named = texts.join(components, F.col("text") == F.col("node"), "left").select(
