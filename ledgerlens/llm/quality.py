@@ -79,7 +79,7 @@ class FactorisationMachine:
 def fit(x: np.ndarray, y: np.ndarray, rank: int = 8, epochs: int = 40, decay: float = 1e-4) -> FactorisationMachine:
     """Fit by logistic loss with Adam on small batches. Without rows, every score is 0.5."""
     rng = np.random.default_rng(5)
-    values = [np.zeros(1), np.zeros(x.shape[1]), rng.normal(0, 0.02, (x.shape[1], rank))]
+    values = [np.zeros(1), np.zeros(x.shape[1]), rng.normal(0, 0.02 if len(x) else 0, (x.shape[1], rank))]
     moments = [(np.zeros_like(v), np.zeros_like(v)) for v in values]
     step = 0
     for _ in range(epochs if len(x) else 0):
