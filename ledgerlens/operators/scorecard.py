@@ -180,7 +180,7 @@ def executive_summary(spend: DataFrame, events: DataFrame, reported: DataFrame,
     gap = (F.col("rep") - F.col("fin")).cast(MONEY)
 
     def fmt(x, places):
-        return F.format_string(f"%.{places}f", x)
+        return F.when(x.isNotNull(), F.format_string(f"%.{places}f", x))
 
     def row(order, name, value, context):
         return F.struct(

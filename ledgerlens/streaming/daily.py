@@ -32,12 +32,12 @@ def _schema(table: str) -> str:
 
 
 def read_ledger_stream(spark: SparkSession, data_dir: str, table: str, max_files: int | None = None) -> DataFrame:
-    """A ledger landing as Parquet files ``<table>*.parquet`` in ``data_dir``, read as a
-    file stream with its declared schema; each new file is picked up once."""
-    reader = spark.readStream.schema(_schema(table)).option("pathGlobFilter", f"{table}*.parquet")
+    """A ledger landing as Parquet files or folders ``<table>*.parquet`` in ``data_dir``, read
+    as a file stream with its declared schema; each new file is picked up once, however old."""
+    reader = spark.readStream.schema(_schema(table)).option("maxFileAge", "36500d")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(data_dir)
+    return reader.parquet(f"{data_dir.rstrip('/')}/{table}*.parquet")
 
 
 class _Commits:
@@ -115,7 +115,7 @@ class FunnelDailyWriter:
             new = new.join(seen.select("event_id"), "event_id", "left_anti")
         path = f"{self.root}/events/batch_id={batch_id}/attempt={attempt}"
         new.write.mode("errorifexists").partitionBy("event_date").parquet(path)
-        new = self.spark.read.parquet(path)
+        new = self.spark.read.schema(new.schema).parquet(path)  # a batch of redeliveries leaves no file to infer from
 
         pairs = new.where(F.col("user_id").isNotNull()).select("event_date", "stage", "user_id").distinct()
         if seen is not None:

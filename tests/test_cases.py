@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from builders import D, events, finance, reported, spend
 from ledgerlens.functions import event_time, round_ratio
-from ledgerlens.operators import anomalies, attribution, funnel, profile, quality, reconcile, roas
+from ledgerlens.operators import anomalies, attribution, funnel, profile, quality, reconcile, roas, scorecard
 
 
 def test_round_ratio_is_exact_half_away_from_zero(spark):
@@ -251,3 +251,9 @@ def test_empty_inputs_keep_their_schema(spark):
         df.collect()
     t = reconcile.variance_totals(r, f).first()
     assert t.direction == "Matched" and t.pct_of_finance is None
+
+
+def test_executive_summary_leaves_ratios_without_a_divisor_null(spark):
+    ledgers = spend(spark, []), events(spark, []), reported(spark, []), finance(spark, [])
+    rows = {r["metric_name"]: r for r in scorecard.executive_summary(*ledgers).collect()}
+    assert rows["Marketing ROAS"]["metric_value"] is None and rows["Revenue Discrepancy"]["metric_context"] is None

@@ -59,3 +59,18 @@ def test_variance_stream_updates_late_days(spark, data_root, scratch):
     got = daily_variance(spark, land, root).collect()
     expected = support.duck_rows(support.duck(src), reference_sql("stream_daily_variance"))
     assert not support.compare(got, expected)
+
+
+def test_streams_read_folder_tables_old_files_and_batches_of_redeliveries(spark, data_root, scratch):
+    src = os.path.join(data_root, "sf0.001")
+    land = os.path.join(scratch, "land")
+    root = os.path.join(scratch, "state")
+    events = spark.read.parquet(f"{src}/funnel_events.parquet")
+    events.repartition(2).write.parquet(f"{land}/funnel_events.parquet")
+    old = next(f for f in sorted(os.listdir(f"{land}/funnel_events.parquet")) if f.startswith("part-"))
+    os.utime(f"{land}/funnel_events.parquet/{old}", (1.6e9, 1.6e9))
+    expected = support.duck_rows(support.duck(src), reference_sql("stream_funnel_daily"))
+    assert not support.compare(funnel_daily(spark, land, root).collect(), expected)
+    events.write.parquet(f"{land}/funnel_events-again.parquet")
+    assert not support.compare(funnel_daily(spark, land, root).collect(), expected)
+    assert not support.compare(funnel_daily(spark, land, root).collect(), expected)
