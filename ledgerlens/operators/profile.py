@@ -59,7 +59,7 @@ def _money_values(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def describe_numeric(tables: dict[str, DataFrame], approximate: bool = False, accuracy: int = 10000) -> DataFrame:
-    """count, mean, sample std, min, quartiles and max of each money column.
+    """count, mean, sample std, min, quartiles and max of each money column, also one without values.
 
     Exact quartiles interpolate linearly between order statistics; the exact aggregate
     keeps one entry per distinct value of a column in memory. ``approximate`` uses a
@@ -80,10 +80,11 @@ def describe_numeric(tables: dict[str, DataFrame], approximate: bool = False, ac
         q.alias("q"),
         F.max("v").cast("double").alias("max"),
     )
-    return g.select(
+    listed = g.sparkSession.createDataFrame(MONEY_COLUMNS, "dataset string, column_name string")
+    return listed.join(g, ["dataset", "column_name"], "left").select(
         "dataset",
         "column_name",
-        "count",
+        F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
         "mean",
         "std",
         "min",
@@ -97,6 +98,7 @@ def describe_numeric(tables: dict[str, DataFrame], approximate: bool = False, ac
 def describe_categorical(events: DataFrame, columns=EVENT_TEXT_COLUMNS) -> DataFrame:
     """count, distinct values, most frequent value (ties to the smallest) and its frequency.
 
+    Every column has a row; one without values has zero counts and no top value.
     Values are taken as stored. Frequencies come from one aggregation on
     (column, value), partially aggregated map-side, so a dominant value is folded
     before the shuffle.
@@ -112,8 +114,10 @@ def describe_categorical(events: DataFrame, columns=EVENT_TEXT_COLUMNS) -> DataF
         F.count(F.lit(1)).alias("unique"),
         F.min(F.struct((-F.col("n")).alias("neg"), F.col("value"))).alias("top"),
     )
-    return g.select(
-        "column_name", "count", "unique", F.col("top.value").alias("top"), (-F.col("top.neg")).cast("bigint").alias("freq")
+    listed = g.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return listed.join(g, "column_name", "left").select(
+        "column_name", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
+        F.coalesce("unique", F.lit(0)).cast("bigint").alias("unique"), F.col("top.value").alias("top"), (-F.col("top.neg")).cast("bigint").alias("freq")
     )
 
 

@@ -17,6 +17,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 
 def shared_root(spark: SparkSession, name: str) -> str:
@@ -68,7 +69,9 @@ def current_run(spark: SparkSession, root: str) -> str | None:
     """The newest committed run id under ``root``, or None."""
     try:
         runs = spark.read.parquet(f"{root}/_runs")
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     row = runs.agg(F.max("run").alias("r")).first()
     return row["r"] if row else None

@@ -257,3 +257,14 @@ def test_executive_summary_leaves_ratios_without_a_divisor_null(spark):
     ledgers = spend(spark, []), events(spark, []), reported(spark, []), finance(spark, [])
     rows = {r["metric_name"]: r for r in scorecard.executive_summary(*ledgers).collect()}
     assert rows["Marketing ROAS"]["metric_value"] is None and rows["Revenue Discrepancy"]["metric_context"] is None
+
+
+def test_describe_gives_columns_without_values_a_row(spark):
+    feed = events(spark, [(1, None, None, "checkout"), (2, None, None, "checkout")])
+    text = {r["column_name"]: (r["count"], r["unique"], r["top"]) for r in profile.describe_categorical(feed).collect()}
+    assert text["user_id"] == (0, 0, None) and text["event_type"] == (2, 1, "checkout")
+    tables = {"ad_spend": spend(spark, [(D(2024, 1, 1), "Search", v) for v in (1, 2, 3, 10)]),
+              "reported_revenue": reported(spark, []), "finance_invoices": finance(spark, [])}
+    rows = {r["dataset"]: r for r in profile.describe_numeric(tables).collect()}
+    assert (rows["ad_spend"]["p25"], rows["ad_spend"]["p50"], rows["ad_spend"]["p75"]) == (1.75, 2.5, 4.75)
+    assert rows["reported_revenue"]["count"] == 0 and rows["finance_invoices"]["mean"] is None
