@@ -5,7 +5,8 @@ piece is exploded and joined to the piece table; what matches are the edges of t
 word's lattice. Its edges, grouped by word, are folded into the path with the fewest
 pieces and among those the best total score. (Scores of a byte-pair model are merge
 ranks, not log probabilities, so their sum alone would favour many common short pieces.)
-Each different word is encoded once, however often it occurs.
+Each different word is encoded once, however often it occurs. Common words take their ids from
+a broadcast table, so only occurrences of rare words are shuffled to meet theirs.
 """
 
 from __future__ import annotations
@@ -16,10 +17,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.expressions import let
+from ledgerlens.llm.storage import checkpointed
 
 SPACE = "▁"
 LONG_WORD = 64
 PIECE_COST = 1e6
+# A word is common if it makes up this share of all words or more, so there are at most 2**18.
+COMMON_SHARE = 2.0**-18
 
 
 def default_model() -> str:
@@ -97,7 +101,12 @@ def encode(documents: DataFrame, pieces: DataFrame) -> DataFrame:
     distinct. Other columns are ignored.
     """
     words = documents.where("text IS NOT NULL").select("doc_id", F.posexplode(words_of(F.col("text"))).alias("at", "word"))
-    ids = words.join(encode_words(words.select("word"), pieces), "word").select("doc_id", F.struct("at", "ids").alias("part"))
+    counted = checkpointed(words.groupBy("word").agg(F.count("*").alias("n")))
+    fewest = (counted.agg(F.sum("n")).first()[0] or 0) * COMMON_SHARE
+    common, rare = (encode_words(counted.where(which).select("word"), pieces) for which in (F.col("n") >= fewest, F.col("n") < fewest))
+    met = words.join(F.broadcast(common), "word", "left")
+    ids = met.where("ids IS NOT NULL").unionByName(met.where("ids IS NULL").drop("ids").join(rare, "word"))
+    ids = ids.select("doc_id", F.struct("at", "ids").alias("part"))
     whole = ids.groupBy("doc_id").agg(F.flatten(F.transform(F.array_sort(F.collect_list("part")), lambda p: p["ids"])).alias("ids"))
     silent = documents.where("text IS NULL").select("doc_id", F.lit(None).cast("array<int>").alias("ids"))
     return whole.union(silent)
