@@ -198,24 +198,23 @@ LAG_THRESHOLDS = (("late_1h", "1 hour"), ("late_1d", "1 day"), ("late_7d", "7 da
 
 
 def ingestion_lag(events: DataFrame) -> DataFrame:
-    """How late valid events land, per event date: events, events ingested more than
-    1 hour, 1 day, 7 days and 30 days after their event time, and the largest lag in hours.
+    """How late valid events land, per event date: events, those sent with a date only, events
+    ingested more than 1 hour, 1 day, 7 days and 30 days after their event time, and the
+    largest lag in hours. Events without a time of day have no lag to measure.
 
     Sizes the window a streaming consumer must keep open for late events. One
     aggregation per day after the first-delivery de-duplication; ``ingested_at`` of the
     first delivery is the landing time.
     """
-    ev = events
-    if "event_ts" in ev.columns:
-        landed = ev.select(F.col("event_ts").alias("ts"), "ingested_at")
-    else:
-        parsed = ev.select("event_id", "ingested_at", event_time("event_time").alias("ts")).where(F.col("ts").isNotNull())
-        landed = first_delivery(parsed).select("ts", "ingested_at")
+    date_only = F.length("event_time") == len("yyyy-MM-dd")
+    parsed = events.select("event_id", "ingested_at", event_time("event_time").alias("day_ts"), date_only.alias("date_only"))
+    landed = first_delivery(parsed.where(F.col("day_ts").isNotNull())).withColumn("ts", F.when(~F.col("date_only"), F.col("day_ts")))
     lag_us = F.expr("timestampdiff(MICROSECOND, ts, ingested_at)")
     return (
-        landed.groupBy(F.to_date("ts").alias("event_date"))
+        landed.groupBy(F.to_date("day_ts").alias("event_date"))
         .agg(
             F.count(F.lit(1)).alias("events"),
+            F.count_if("date_only").alias("date_only"),
             *[F.count_if(F.col("ingested_at") > F.col("ts") + F.expr(f"INTERVAL {iv}")).alias(name) for name, iv in LAG_THRESHOLDS],
             (F.max(lag_us) / F.lit(3.6e9)).alias("max_lag_hours"),
         )

@@ -268,3 +268,11 @@ def test_describe_gives_columns_without_values_a_row(spark):
     rows = {r["dataset"]: r for r in profile.describe_numeric(tables).collect()}
     assert (rows["ad_spend"]["p25"], rows["ad_spend"]["p50"], rows["ad_spend"]["p75"]) == (1.75, 2.5, 4.75)
     assert rows["reported_revenue"]["count"] == 0 and rows["finance_invoices"]["mean"] is None
+
+
+def test_ingestion_lag_counts_events_without_a_time_apart(spark):
+    landed = dt.datetime(2024, 1, 5, 12)
+    feed = events(spark, [(1, "2024-01-05", "u1", "checkout", "Search", landed), (2, "2024-01-05 09:00:00", "u1", "checkout", "Search", landed),
+                          (3, "2024-01-05 11:30:00", "u1", "checkout", "Search", landed), (4, "2024-01-06", "u1", "checkout", "Search", landed)])
+    rows = [(r["events"], r["date_only"], r["late_1h"], r["max_lag_hours"]) for r in profile.ingestion_lag(feed).collect()]
+    assert rows == [(3, 1, 1, 3.0), (1, 1, 0, None)]
