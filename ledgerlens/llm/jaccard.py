@@ -157,8 +157,8 @@ def similar_documents(documents: DataFrame, rule: Similarity = Similarity()) ->
     groups = texts.groupBy("n", "head").agg(F.min("text").alias("hub"))
     members = checkpointed(texts.join(groups, ["n", "head"]).select("text", "hub"))
 
-    # sets under this size link only if equal, and equal sets are one row by now
-    least = -(-rule.parts // (rule.parts - rule.least)) if rule.parts > rule.least else 1 << 62
+    # a set of n links with another of n + 1 or more only if parts * n >= least * (n + 1); equal sets are one row by now
+    least = -(-rule.least // (rule.parts - rule.least)) if rule.parts > rule.least else 1 << 62
     hubs = members.where("text = hub").select("hub")
     entries = (
         signed.where(F.col("n") >= least).join(hubs, F.col("doc_id") == F.col("hub"), "left_semi")

@@ -55,6 +55,14 @@ def test_similar_documents_match_all_pairs(spark, rule):
     assert got == {i: (len(sets[i]), least[i]) for i in range(len(texts))}
 
 
+@pytest.mark.parametrize("rule, words", [(jaccard.Similarity(3, 90), 11), (jaccard.Similarity(5, 80), 8)])
+def test_shortest_text_links_with_a_copy_that_has_one_word_more(spark, rule, words):
+    text = " ".join(WORDS[:words])
+    texts = [text, f"{text} more", " ".join(WORDS[20 : 19 + words]), " ".join(WORDS[20 : 20 + words])]
+    got = jaccard.similar_documents(documents(spark, texts), rule).orderBy("doc_id").collect()
+    assert [r["component_id"] for r in got] == [0, 0, 2, 3]
+
+
 def test_components_of_a_long_path_and_loops(spark):
     edges = [(i, i + 1) for i in range(40)] + [(90, 80), (80, 85), (7, 7), (99, 99)]
     got = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
