@@ -1,6 +1,6 @@
 """URL filtering by written rules and by an empirical-Bayes reputation of hosts.
 
-Labelled page outcomes are counted per host. A host's share of bad pages is shrunk to
+Page outcomes are counted per host. A host's share of bad pages is shrunk to
 that of its registered domain, the domain's to its public suffix and the suffix's to all
 pages. Each level is a beta-binomial whose prior weight is estimated from how much the
 groups of that level differ. A host is blocked when the lower bound of its posterior
@@ -32,6 +32,16 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def text_of(html: Column) -> Column:
+    """The words a page shows outside its menus, with a line for each block."""
+    hidden = r"(?is)<(script|style|nav)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)"
+    lines = F.regexp_replace(F.regexp_replace(html, hidden, ""), r"(?i)<(?:br|/(?:p|div|li|tr|h[1-6]|title))\b[^>]*>", "\n")
+    text = F.regexp_replace(lines, r"</?[A-Za-z!][^>]*>", "")
+    for name, mark in (("nbsp", " "), ("lt", "<"), ("gt", ">"), ("quot", '"'), ("#39", "'"), ("amp", "&")):
+        text = F.replace(text, F.lit(f"&{name};"), F.lit(mark))
+    return F.trim(text)
+
+
 def domain_of(host: Column) -> Column:
     """The registered domain: two labels, or three where sites register under a shared second level."""
     labels = F.split(host, r"\.")

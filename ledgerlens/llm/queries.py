@@ -65,10 +65,19 @@ def leaked_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Verdict on every page's address. A page whose document is labelled toxic or of low quality is bad."""
-    bad = ((F.col("toxic") == 1) | (F.col("quality") == 0)).cast("int")
-    outcomes = table(spark, data_dir, "labels").select(F.col("doc_id").alias("page_id"), bad.alias("bad"))
-    return hosts.judge_urls(table(spark, data_dir, "pages"), outcomes, URL_RULES)
+    """Verdict on every page's address. A page is bad if its own text is more likely than not toxic or of low quality.
+
+    Both models learn from the labelled documents. A page without html has no outcome.
+    """
+    documents, labels, pages = (table(spark, data_dir, name) for name in ("documents", "labels", "pages"))
+    sample = lambda label, size: labelled_sample(documents, labels, label, F.lit(True), size)
+    texts = pages.where("html IS NOT NULL").select(F.col("page_id").alias("doc_id"), hosts.text_of(F.col("html")).alias("text"))
+    texts = texts.withColumn("n_chars", F.length("text").cast("long"))
+    poor = quality.score_quality(texts, quality.train(sample("quality", QUALITY_SAMPLE)))
+    toxic = toxicity.score_toxicity(texts, toxicity.train(sample("toxic", TOXICITY_SAMPLE)))
+    outcome = lambda scores, bad: scores.select(F.col("doc_id").alias("page_id"), bad.cast("int").alias("bad"))
+    outcomes = outcome(poor, F.col("score") < 0.5).union(outcome(toxic, F.col("score") > 0.5))
+    return hosts.judge_urls(pages, outcomes, URL_RULES)
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

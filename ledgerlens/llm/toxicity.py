@@ -93,7 +93,7 @@ def fit(texts: list[bytes], y: np.ndarray, rank: int = 8, epochs: int = 20) -> S
     squares = [np.full_like(v, 1e-6) for v in (embed, softmax, bias)]
     fold = lambda: SubwordSoftmax(embed @ (softmax[:, 1] - softmax[:, 0]), float(bias[1] - bias[0]))
     if not texts:
-        return fold()
+        return SubwordSoftmax(np.zeros(BUCKETS, np.float32), 0.0)
     ids, begins = grams(texts)
     window = np.arange(2 * HALF_PASSAGE)
     for epoch in range(epochs):

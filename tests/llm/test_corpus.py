@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import archives, contamination, fingerprints, hosts, jaccard, language, personal, pieces, quality, toxicity
+from ledgerlens.llm import archives, contamination, fingerprints, hosts, jaccard, language, personal, pieces, quality, queries, toxicity
 from ledgerlens.llm.components import connected_components
 
 WORDS = [a + b for a in "bcdfglmnprst" for b in ("ala", "eno", "iru", "osti", "ume")]
@@ -122,6 +122,20 @@ def test_urls_follow_the_longest_rule_then_the_hosts_record(spark):
     assert (got[5][3], got[70][3], len(got)) == ("block", "allow", len(urls))
 
 
+def test_hosts_are_judged_by_the_text_of_their_pages(spark, scratch):
+    rng = random.Random(6)
+    good = [prose(rng, 60) for _ in range(120)]
+    bad = [prose(rng, 60).replace(" ", "#") for _ in range(120)]
+    documents(spark, good + bad).write.parquet(f"{scratch}/documents.parquet")
+    labels = spark.createDataFrame([(i, int(i < 120), None) for i in range(240)], "doc_id long, quality int, toxic int")
+    labels.write.parquet(f"{scratch}/labels.parquet")
+    # ids of well-labelled documents on the bad host, and the other way round
+    rows = [(i, "http://bad.org/" if i < 120 else "http://good.org/", f"<nav>x</nav><p>{t}</p>") for i, t in enumerate(bad + good)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{scratch}/pages.parquet")
+    got = {(r["host"], r["verdict"]) for r in queries.url_verdicts(spark, scratch).collect()}
+    assert got == {("bad.org", "block"), ("good.org", "allow")}
+
+
 def test_archives_keep_every_payload_and_merge_in_order(spark, scratch):
     long = "<p>é</p>\r\n\r\nWARC/1.1\r\n" * 80
     html = [long, "short", long, None, "", "ends\r\n", "\r\n\r\n", "short"]
