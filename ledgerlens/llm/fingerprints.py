@@ -7,8 +7,8 @@ peeled off until nothing is left, which recovers the digests that differ. If pee
 gets stuck, it is retried with larger tables.
 
 Digests are first dealt by hash into strata of a few each, so the work grows in
-proportion to the length of a text. A paragraph is a line; a sentence inside it that
-starts with A to E begins a new one, so long lines are cut where the text itself says.
+proportion to the length of a text. A paragraph is a line or, in a line of several
+sentences, each of them.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ STRATUM = 12
 ROUNDS = 8
 NEIGHBOURS = 256
 CHECK = (1 << 24) - 1
-PARAGRAPH_ENDS = r"[\r\n]+|(?<=[.!?])\s+(?=[A-E])"
+PARAGRAPH_ENDS = r"[\r\n]+|(?<=[.!?…؟۔।॥])\s+|(?<=[。！？])\s*"
 
 
 def checked(digest: Column) -> Column:

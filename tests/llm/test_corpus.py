@@ -110,6 +110,11 @@ def test_fingerprint_likeness_equals_exact_digest_overlap(spark):
     assert rows[4]["fingerprint"] == rows[5]["fingerprint"]
 
 
+def test_lines_are_cut_at_every_sentence_end(spark):
+    text = "one two. three four! Zeta?  été là. 五六。七八\nlast"
+    assert spark.range(1).select(F.size(fingerprints.digests(F.lit(text)))).first()[0] == 7
+
+
 def test_urls_follow_the_longest_rule_then_the_hosts_record(spark):
     rules = {"net/": "block", "example.net/en/": "allow"}
     urls = ["http://A.example.NET/en/1?x", "http://b.net/", "http://b.net", None, "no scheme"] + ["http://bad.org/"] * 60 + ["http://good.org/"] * 60
