@@ -7,7 +7,9 @@ trees score each from its format and its surroundings, and a threshold per kind,
 calibrated for precision, selects those to add.
 
 The trees learn from the corpus itself: a proposal is positive if the strict patterns
-agree with it. All features are yes or no, so Spark counts the few combinations that
+agree with it, and negative if they don't and it is invalid or glued to its neighbours.
+Other proposals, such as a phone number without ``+``, teach nothing, and no feature shows
+the ``+`` or ``@``, so they are judged like the marked ones. All features are yes or no, so Spark counts the few combinations that
 occur in all documents and the trees are fitted to that small table of counts.
 """
 
@@ -33,7 +35,7 @@ PROPOSED = {
     "card": r"(?<![\p{L}0-9_])[0-9]{4}([\x20-]?)[0-9]{4}\1[0-9]{4}\1[0-9]{2,7}(?![\p{L}0-9_])",
     "phone": r"(?<![\p{L}0-9_])(?:\+[0-9]{1,3}[\x20.-]?)?(?:\([0-9]{2,4}\)|[0-9]{2,4})[\x20.-]?[0-9]{3}[\x20.-]?[0-9]{4}(?![\p{L}0-9_])",
 }
-FEATURES = ("valid", "marked", "separated", "glued before", "glued after", "announced")
+FEATURES = ("valid", "separated", "glued before", "glued after", "announced")
 ANNOUNCED = r"(?i)(mail|phone|tel|call|mobil|card|visa|credit|server|host|address|\bip\b)[^\n]{0,12}$"
 PRECISION = 0.9
 TREES = 20
@@ -96,12 +98,10 @@ def proposals(text: Column, strict: Column) -> Column:
     """Proposed spans with their features, and whether a strict span of their kind agrees."""
 
     def described(kind: str) -> Column:
-        mark = {"email": "@", "phone": "+"}.get(kind)
-
         def describe(s: Column) -> Column:
             before = F.substring(text, F.greatest(s["start"] - 23, F.lit(1)), F.least(s["start"], F.lit(24)))
             flags = (
-                valid(kind, s["value"]), F.contains(s["value"], F.lit(mark)) if mark else F.lit(True), s["value"].rlike(r"[\s().-]"),
+                valid(kind, s["value"]), s["value"].rlike(r"[\s().-]"),
                 before.rlike(r"[\p{L}0-9._-]$"), F.substring(text, s["end"] + 1, F.lit(1)).rlike(r"[\p{L}0-9_-]"), before.rlike(ANNOUNCED),
             )
             same = F.exists(strict, lambda b: (b["kind"] == s["kind"]) & (b["start"] < s["end"]) & (b["end"] > s["start"]))
@@ -151,13 +151,19 @@ def tree_margin(trees: list[tuple], feature) -> object:
 
 
 def learn_selection(documents: DataFrame) -> tuple[list[tuple], list[float]]:
-    """Trees over kinds and features, and for each kind the least margin that keeps ``PRECISION``."""
+    """Trees over kinds and features, and for each kind the least margin that keeps ``PRECISION``.
+
+    A kind of which the strict patterns find nothing has no such margin, so none of it is selected.
+    """
+    flag = lambda name: F.get("p.flags", F.lit(FEATURES.index(name)))
+    wrong = ~flag("valid") | flag("glued before") | flag("glued after")
     counted = (
         searched(documents.select("text")).where("personal IS NOT NULL").select(F.explode("personal.proposed").alias("p"))
+        .where(F.col("p.agreed") | wrong)
         .groupBy(F.col("p.span.kind").alias("kind"), F.col("p.flags").alias("flags"))
         .agg(F.count("*").alias("n"), F.count_if("p.agreed").alias("positive")).orderBy("kind", "flags").collect()
     )
-    x = np.array([[r["kind"] == k for k in range(len(KINDS))] + list(r["flags"]) for r in counted], bool).reshape(len(counted), -1)
+    x = np.array([[r["kind"] == k for k in range(len(KINDS))] + list(r["flags"]) for r in counted], bool).reshape(len(counted), len(KINDS) + len(FEATURES))
     n, positive = (np.array([r[c] for r in counted], float) for c in ("n", "positive"))
     trees = boost(x, n, positive)
     pick = lambda b: np.where(x[:, b[0]], b[1], b[2])

@@ -95,6 +95,13 @@ def test_a_number_next_to_another_is_selected_beyond_the_strict_ones(spark):
     assert not last["strict"] and [s["value"] for s in last["spans"]] == ["4111111111111111"]
 
 
+def test_phone_numbers_without_plus_are_selected_where_most_are_written_so(spark):
+    # numbers are made up
+    texts = [f"call +1 212 555 01{i} now" for i in range(10, 15)] + [f"call 212 555 01{i} now" for i in range(10, 90)]
+    found = personal.find_personal_data(documents(spark, texts)).select("doc_id", F.size("spans").alias("n")).collect()
+    assert {r["doc_id"]: r["n"] for r in found} == dict.fromkeys(range(len(texts)), 1)
+
+
 def test_fingerprint_likeness_equals_exact_digest_overlap(spark):
     rng = random.Random(2)
     texts = ["\n".join(prose(rng, 4) for _ in range(k)) for k in (1, 3, 40, 200)] + [None, ""]
