@@ -1,6 +1,7 @@
 """Toxicity from averaged subword embeddings under a linear softmax.
 
-Every character n-gram inside a word (the word's borders included) has an embedding.
+Every character n-gram inside a word (the word's borders included) has an embedding,
+and counts as often as it occurs.
 A passage is the mean of its n-grams' embeddings, classified by a linear softmax;
 embeddings and softmax are trained together. A misspelling unseen in training still
 shares most of its n-grams with known words. A document is as toxic as its most toxic
@@ -42,11 +43,6 @@ def grams(group: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
             bucket = (packed * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(48)
             inside = spaces[at + k] == spaces[at + 1]
             out[GRAM_SIZES.index(k + 1)] = np.where(inside, np.maximum(bucket, 1), 0)
-    edges = np.flatnonzero(np.diff(space, prepend=True))
-    starts, ends = edges[::2], edges[1::2]
-    again = np.flatnonzero((np.diff(ends - starts) == 0) & (packed[starts[1:]] == packed[starts[:-1]])) + 1
-    depth = np.bincount(starts[again] - 1, minlength=len(data)) - np.bincount(ends[again] - 1, minlength=len(data))
-    out[:, np.cumsum(depth) > 0] = 0
     return out, np.concatenate([[0], np.cumsum([len(t) + 1 for t in group])])
 
 

@@ -198,6 +198,11 @@ def test_factorisation_identity_equals_all_pairs():
     assert np.allclose(model.margin(x), slow)
 
 
+def test_repeated_and_similar_words_keep_their_ngrams():
+    ids, _ = toxicity.grams([b"a vexugrol vexugrol vexugrim"])
+    assert ids[:, 1:10].any() and (ids[:, 1:10] == ids[:, 10:19]).all() and ids[:, 19:26].all(1).any() and ids[0, 19:26].all()
+
+
 def test_classifiers_score_every_row(spark):
     rng = random.Random(5)
     rude = lambda: " ".join(prose(rng, 12) + " vexugrol" + rng.choice("aeiou") for _ in range(6))
