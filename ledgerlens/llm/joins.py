@@ -1,0 +1,23 @@
+"""Joins that stay balanced when a few keys hold most of the rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: A key is frequent if it holds more than one in so many rows, so there are fewer frequent keys than this.
+FREQUENT_SHARE = 1 << 12
+
+
+def join_by_share(rows: DataFrame, values: DataFrame, key: str) -> DataFrame:
+    """``rows`` with the columns of the one row of ``values`` that has the same ``key``.
+
+    Rows with a frequent key meet their values by broadcast, where they lie; only the others
+    are shuffled. Rows with a null key or without values are left out. ``rows`` is read
+    three times, so it should be stored.
+    """
+    counted = rows.groupBy(key).agg(F.count("*").alias("n"))
+    least = (counted.agg(F.sum("n")).first()[0] or 0) / FREQUENT_SHARE
+    frequent = F.broadcast(counted.where(F.col("n") > least).select(key))
+    met = rows.join(F.broadcast(values.join(frequent, key, "left_semi")), key)
+    return met.unionByName(rows.join(frequent, key, "left_anti").join(values, key))

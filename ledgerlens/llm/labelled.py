@@ -20,7 +20,8 @@ def labelled_sample(
 
     Only label rows for which ``training`` (an expression over ``doc_id``) holds are drawn.
     The rows with the smallest hashed ids are taken, so a rerun draws the same ones. Only
-    ids travel while sampling; their number bounds the broadcast.
+    ids travel while sampling; their number bounds the broadcast. A column ``y`` of the
+    documents is replaced.
     """
     known = labels.where(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull() & training)
     drawn = [
@@ -31,4 +32,4 @@ def labelled_sample(
         for y in (0, 1)
     ]
     ids = reduce(DataFrame.unionAll, drawn)
-    return documents.join(F.broadcast(ids), documents["doc_id"] == ids["drawn_id"]).drop("drawn_id")
+    return documents.drop("y", "drawn_id").join(F.broadcast(ids), F.col("doc_id") == F.col("drawn_id")).drop("drawn_id")

@@ -12,12 +12,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.arrays import RUN_BYTES, RUN_TEXTS
 
 DIMENSIONS = 512
+TRIGRAMS = 4096
 UNKNOWN = "und"
 _letters: dict[int, np.ndarray] = {}
 _symbol_of = np.zeros(0x110000, np.int64)
@@ -43,30 +44,45 @@ def _groups(texts) -> Iterator[list[str]]:
         yield group
 
 
-def profiles(texts) -> Iterator[np.ndarray]:
-    """Unit vectors of the texts, in order, as blocks; a text without letters has zeros."""
-    for group in _groups(texts):
-        codes = np.frombuffer(" ".join(["", *group, ""]).encode("utf-32-le", "replace"), np.uint32)
-        present = np.flatnonzero(np.bincount(codes))
-        alphabet = [32, *(int(c) for c in present if chr(c).isalpha())]
-        _symbol_of[present] = 0
-        _symbol_of[alphabet] = np.arange(len(alphabet))
-        symbols, k = _symbol_of[codes], len(alphabet)
-        ends = np.cumsum([len(t) + 1 for t in group])
-        centres = np.flatnonzero(symbols[1:-1]) + 1
-        trigrams = (symbols[centres - 1] * k + symbols[centres]) * k + symbols[centres + 1]
-        owner = np.searchsorted(ends, centres, "left")
-        pairs, counts = np.unique(owner * k**3 + trigrams, return_counts=True)
-        known, which = np.unique(pairs % k**3, return_inverse=True)
-        letters = np.stack([letter_vector(c) for c in alphabet])
-        bound = np.roll(letters, 2, 1)[known // k**2] * np.roll(letters, 1, 1)[known // k % k] * letters[known % k]
-        borders = np.searchsorted(pairs // k**3, np.arange(len(group) + 1))
-        out = np.zeros((len(group), DIMENSIONS), np.float32)
+def bundled(texts: list[str]) -> np.ndarray:
+    """The sum of its trigrams' vectors for each text. Vectors exist for ``TRIGRAMS`` of them at a time."""
+    codes = np.frombuffer(" ".join(["", *texts, ""]).encode("utf-32-le", "replace"), np.uint32)
+    present = np.flatnonzero(np.bincount(codes))
+    alphabet = [32, *(int(c) for c in present if chr(c).isalpha())]
+    _symbol_of[present] = 0
+    _symbol_of[alphabet] = np.arange(len(alphabet))
+    symbols, k = _symbol_of[codes], len(alphabet)
+    ends = np.cumsum([len(t) + 1 for t in texts])
+    centres = np.flatnonzero(symbols[1:-1]) + 1
+    trigrams = (symbols[centres - 1] * k + symbols[centres]) * k + symbols[centres + 1]
+    owner = np.searchsorted(ends, centres, "left")
+    pairs, counts = np.unique(owner * k**3 + trigrams, return_counts=True)
+    known, which = np.unique(pairs % k**3, return_inverse=True)
+    letters = np.stack([letter_vector(c) for c in alphabet])
+    borders = np.searchsorted(pairs // k**3, np.arange(len(texts) + 1))
+    out = np.zeros((len(texts), DIMENSIONS), np.float32)
+    for first in range(0, len(known), TRIGRAMS):
+        some = known[first : first + TRIGRAMS]
+        bound = np.roll(letters[some // k**2], 2, 1) * np.roll(letters[some // k % k], 1, 1) * letters[some % k]
         for i, (a, b) in enumerate(zip(borders[:-1], borders[1:], strict=True)):
+            a, b = a + np.searchsorted(which[a:b], [first, first + TRIGRAMS])
             if b > a:
-                out[i] = counts[a:b].astype(np.float32) @ bound[which[a:b]]
-                out[i] /= max(float(np.linalg.norm(out[i])), 1e-9)
-        yield out
+                out[i] += counts[a:b].astype(np.float32) @ bound[which[a:b] - first]
+    return out
+
+
+def profiles(texts) -> Iterator[np.ndarray]:
+    """Unit vectors of the texts, in order, as blocks; a text without letters has zeros.
+
+    A text of more than ``RUN_BYTES`` characters is bundled in parts of that length.
+    """
+    for group in _groups(texts):
+        if len(group[0]) > RUN_BYTES:
+            parts = (group[0][at : at + RUN_BYTES] for at in range(0, len(group[0]), RUN_BYTES))
+            out = sum(bundled([part]) for part in parts)
+        else:
+            out = bundled(group)
+        yield out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
 
 
 def learn_prototypes(labelled: DataFrame) -> dict[str, np.ndarray]:
@@ -94,6 +110,22 @@ def learn_prototypes(labelled: DataFrame) -> dict[str, np.ndarray]:
     return {lang: v / np.linalg.norm(v) for lang, v in vectors.items() if np.any(v)}
 
 
+def verdict(text: Column, prototypes: dict[str, np.ndarray]) -> Column:
+    """``lang_pred`` and ``score`` of a text, as a struct; see ``identify``."""
+    names = np.array([*sorted(prototypes), UNKNOWN], object)
+    matrix = np.stack([*(prototypes[n] for n in names[:-1]), np.zeros(DIMENSIONS)]).astype(np.float32)
+
+    @F.pandas_udf("lang_pred string, score double")
+    def judged(texts: pd.Series) -> pd.DataFrame:
+        near = np.concatenate([*(x @ matrix.T for x in profiles(texts)), np.zeros((0, len(names)), np.float32)])
+        silent = ~near[:, :-1].any(1)
+        near[:, -1] = np.where(silent, 1, -2)
+        score = np.where(silent, 0, np.clip(near.max(1), 0, 1)).astype(float)
+        return pd.DataFrame({"lang_pred": names[near.argmax(1)], "score": score})
+
+    return judged(text)
+
+
 def identify(documents: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFrame:
     """Every row of ``documents`` with ``lang_pred`` and ``score`` appended.
 
@@ -102,18 +134,5 @@ def identify(documents: DataFrame, prototypes: dict[str, np.ndarray]) -> DataFra
     ``und`` and 0. Columns of those names in ``documents`` are replaced.
     """
     kept = documents.drop("lang_pred", "score")
-    names = np.array([*sorted(prototypes), UNKNOWN], object)
-    matrix = np.stack([*(prototypes[n] for n in names[:-1]), np.zeros(DIMENSIONS)]).astype(np.float32)
-
-    def judge(batches):
-        for batch in batches:
-            cosines = [x @ matrix.T for x in profiles(batch["text"])]
-            near = np.concatenate([*cosines, np.zeros((0, len(names)), np.float32)])
-            silent = ~near[:, :-1].any(1)
-            near[:, -1] = np.where(silent, 1, -2)
-            best = near.argmax(1)
-            score = np.where(silent, 0, np.clip(near.max(1), 0, 1)).astype(float)
-            yield batch.assign(lang_pred=names[best], score=score)
-
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema)
-    return kept.mapInPandas(judge, f"{fields}, lang_pred string, score double")
+    judged = kept.select("*", verdict(F.col("text"), prototypes).alias("lang_pred"))
+    return judged.select(*kept.columns, F.col("lang_pred.lang_pred").alias("lang_pred"), F.col("lang_pred.score").alias("score"))

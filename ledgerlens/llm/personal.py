@@ -23,14 +23,15 @@ from ledgerlens.llm.expressions import let
 
 KINDS = ("email", "ip", "card", "phone")
 #: A match starts where a run of its first characters starts, which keeps the search linear.
+#: Repeated groups never give back what they matched, so a run of any length needs no stack.
 STRICT = {
-    "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+    "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]++(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
-    "card": r"[0-9]([\x20-]?[0-9])+",
+    "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 PROPOSED = {
-    "email": r"(?i)(?<![A-Z0-9._%+-])[A-Z0-9._%+-]{1,64}+ ?(?:@|[(\[]at[)\]]) ?[A-Z0-9-]+(?: ?(?:\.|[(\[]dot[)\]]) ?[A-Z0-9-]+)+",
+    "email": r"(?i)(?<![A-Z0-9._%+-])[A-Z0-9._%+-]{1,64}+ ?(?:@|[(\[]at[)\]]) ?[A-Z0-9-]++(?: ?(?:\.|[(\[]dot[)\]]) ?[A-Z0-9-]++)++",
     "ip": r"(?<![0-9])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9])",
     "card": r"(?<![\p{L}0-9_])[0-9]{4}([\x20-]?)[0-9]{4}\1[0-9]{4}\1[0-9]{2,7}(?![\p{L}0-9_])",
     "phone": r"(?<![\p{L}0-9_])(?:\+[0-9]{1,3}[\x20.-]?)?(?:\([0-9]{2,4}\)|[0-9]{2,4})[\x20.-]?[0-9]{3}[\x20.-]?[0-9]{4}(?![\p{L}0-9_])",

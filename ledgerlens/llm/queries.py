@@ -8,10 +8,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import archives, contamination, fingerprints, hosts, jaccard, language, personal, pieces, quality, toxicity
+from ledgerlens.llm import archives, contamination, fingerprints, hosts, jaccard, language, personal, pieces, quality, tokens, toxicity
 from ledgerlens.llm.labelled import labelled_sample, remainder
-from ledgerlens.llm.storage import checkpointed
+from ledgerlens.llm.storage import checkpointed, shared_folder
 
+CONTEXT_TOKENS = 4096
 QUALITY_SAMPLE = 2000
 TOXICITY_SAMPLE = 1000
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -114,3 +115,14 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded = pieces.decode(encoded, model).select("doc_id", "ids", F.xxhash64("text").alias("decoded"))
     original = documents.select("doc_id", F.xxhash64("text").alias("original"))
     return decoded.join(original, "doc_id").select("doc_id", "ids", (F.col("decoded") == F.col("original")).alias("round_trip"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token count of every document, and whether it exceeds a context of 4096 tokens.
+
+    Counts are kept in the shared folder, so a later run encodes only texts that are new to it.
+    """
+    counted = tokens.count_tokens(
+        table(spark, data_dir, "documents"), tokens.Tokenizer(pieces.default_model()), f"{shared_folder(spark)}/token-counts"
+    )
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder of ``spark.checkpoint.dir``. Where none is set, as on one machine, a new
-    temporary folder becomes the checkpoint folder."""
+    """The folder of ``spark.checkpoint.dir``. Where none is set, a Spark that runs on one machine
+    gets a new temporary folder; a cluster has no folder that all its machines see, so it fails."""
     context = spark.sparkContext
     folder = context.getConf().get("spark.checkpoint.dir") or context.getCheckpointDir()
     if not folder:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise RuntimeError("spark.checkpoint.dir is not set; the cluster needs a shared folder")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoints-"))
         folder = context.getCheckpointDir()
     return folder.rstrip("/")
@@ -22,3 +25,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the checkpoint folder, whichever executors are lost."""
     shared_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to a new Parquet folder beside the checkpoints and read back.
+
+    Unlike a checkpoint it is compressed, and later steps read only the columns they use.
+    """
+    path = f"{shared_folder(df.sparkSession)}/stored-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
