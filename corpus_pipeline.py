@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import contamination, jaccard, language, personal, pieces
@@ -16,10 +16,20 @@ from ledgerlens.llm.queries import table
 from ledgerlens.llm.storage import shared_folder
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """``text`` beside the whole ``document`` as one column, so that no added column can clash with its own."""
+    return docs.select("text", F.struct("*").alias("document"))
+
+
+def unpacked(found: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+    """The columns of ``docs`` again, with those in ``changed`` replaced."""
+    return found.select(*(changed.get(name, F.col("document")[name]).alias(name) for name in docs.columns))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any letter, and fill in the language where none is stated."""
-    judged = language.identify(docs, language.learn_prototypes(docs)).where(F.col("lang_pred") != language.UNKNOWN)
-    return judged.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    """Drop documents without any letter (also null and empty ones), and fill in the language where none is stated."""
+    judged = language.identify(packed(docs), language.learn_prototypes(docs)).where(F.col("lang_pred") != language.UNKNOWN)
+    return unpacked(judged, docs, lang=F.coalesce("document.lang", "lang_pred"))
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,8 +46,8 @@ def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind, and count the characters anew."""
-    found = personal.find_personal_data(docs).withColumn("text", personal.redacted(F.col("text"), F.col("spans")))
-    return found.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    found = personal.find_personal_data(packed(docs)).withColumn("text", personal.redacted(F.col("text"), F.col("spans")))
+    return unpacked(found, docs, text=F.col("text"), n_chars=F.length("text").cast("long"))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
