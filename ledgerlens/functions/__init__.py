@@ -15,7 +15,7 @@ from ledgerlens.functions.numeric import (
     round_ratio,
     unscaled,
 )
-from ledgerlens.functions.temporal import bad_time_reason, event_time
+from ledgerlens.functions.temporal import event_time
 from ledgerlens.functions.text import (
     count_text,
     fixed_text,
@@ -29,7 +29,6 @@ __all__ = [
     "above",
     "at_least",
     "at_most",
-    "bad_time_reason",
     "below",
     "count_text",
     "day_name",

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$"
+_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 
 def _col(x) -> Column:
@@ -25,14 +25,3 @@ def event_time(x) -> Column:
     """TIMESTAMP_NTZ of a valid event time, NULL for anything invalid."""
     c = _col(x)
     return F.when(c.rlike(_SHAPE), c.try_cast("timestamp_ntz"))
-
-
-def bad_time_reason(raw) -> Column:
-    """Why a raw event time was rejected, or NULL when it is valid."""
-    c = _col(raw)
-    return (
-        F.when(c.isNull(), F.lit("null date"))
-        .when(F.length(c) == 0, F.lit("empty date"))
-        .when(~c.rlike(_SHAPE), F.lit("unrecognised date format"))
-        .when(c.try_cast("timestamp_ntz").isNull(), F.lit("impossible date"))
-    )

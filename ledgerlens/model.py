@@ -40,6 +40,13 @@ LEDGER_SCHEMAS: dict[str, list[tuple[str, str]]] = {
         ("invoice_date", "date"),
         ("payment_status", "string"),
     ],
+    "signup_events": [
+        ("user_id", "string"),
+        ("channel", "string"),
+        ("campaign_id", "string"),
+        ("event", "string"),
+        ("event_date", "string"),
+    ],
     "budget_plan": [
         ("channel", "string"),
         ("spend_delta", "decimal(12,2)"),
@@ -53,6 +60,7 @@ REQUIRED_COLUMNS = {
     "funnel_events": ("event_time", "user_id", "event_type"),
     "reported_revenue": ("report_date", "channel", "reported_revenue"),
     "finance_invoices": ("invoice_date", "actual_revenue"),
+    "signup_events": ("user_id", "event", "event_date"),
     "budget_plan": ("channel", "spend_delta"),
 }
 
@@ -74,6 +82,7 @@ DATE_COLUMN = {
     "funnel_events": "event_time",
     "reported_revenue": "report_date",
     "finance_invoices": "invoice_date",
+    "signup_events": "event_date",
 }
 
 MONEY = "decimal(38,2)"
@@ -101,6 +110,17 @@ STANDARD_FUNNEL = FunnelSpec(
     intent="add_to_cart",
 )
 
+# The subscription funnel, as the sign-up tool exports it. Paying is the conversion.
+SIGNUP_FUNNEL = FunnelSpec(
+    stages=("click", "signup", "paid"),
+    labels=("Click", "Signup", "Paid"),
+    conversion="paid",
+    intent="signup",
+)
+
+# User id under which the shop's own staff test the site.
+TEST_ACCOUNT = "qa-synthetic-0001"
+
 # Audit period of the ledgers.
 PERIOD_START = "2024-01-01"
 PERIOD_END = "2024-06-30"

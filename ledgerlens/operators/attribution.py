@@ -29,6 +29,7 @@ from ledgerlens.functions import (
     strip_blanks,
 )
 from ledgerlens.model import CAC_TARGET, MONEY, STANDARD_FUNNEL, FunnelSpec
+from ledgerlens.sources.joins import join_by_share
 from ledgerlens.sources import (
     daily_reported,
     daily_spend,
@@ -138,16 +139,18 @@ def attribute_conversions(
     return _attribution(spend, events, by, funnel).drop("day_spend")
 
 
-def _attributed_rollup(spend: DataFrame, events: DataFrame, by: str) -> DataFrame:
-    return attribute_conversions(spend, events, by).groupBy(by).agg(
+def _attributed_rollup(spend: DataFrame, events: DataFrame, by: str, funnel: FunnelSpec) -> DataFrame:
+    return attribute_conversions(spend, events, by, funnel).groupBy(by).agg(
         F.sum("spend").cast(MONEY).alias("total_spend"),
         F.sum("attributed_conversions").alias("a"),
     )
 
 
-def cac_spend_weighted(spend: DataFrame, events: DataFrame, by: str = "channel") -> DataFrame:
+def cac_spend_weighted(
+    spend: DataFrame, events: DataFrame, by: str = "channel", funnel: FunnelSpec = STANDARD_FUNNEL
+) -> DataFrame:
     """CAC per channel over spend-share attributed conversions, GOOD to HIGH or NO_DATA."""
-    r = _attributed_rollup(spend, events, by)
+    r = _attributed_rollup(spend, events, by, funnel)
     cac = F.when(F.col("a") > 0, F.col("total_spend").cast("double") / F.col("a"))
     return r.select(
         F.col(by),
@@ -163,10 +166,11 @@ def cac_spend_weighted(spend: DataFrame, events: DataFrame, by: str = "channel")
 
 
 def cac_vs_target(
-    spend: DataFrame, events: DataFrame, target: float = CAC_TARGET, by: str = "channel"
+    spend: DataFrame, events: DataFrame, target: float = CAC_TARGET, by: str = "channel",
+    funnel: FunnelSpec = STANDARD_FUNNEL,
 ) -> DataFrame:
     """Spend-share attributed CAC per channel against a target: Excellent, Acceptable or High."""
-    r = _attributed_rollup(spend, events, by)
+    r = _attributed_rollup(spend, events, by, funnel)
     cac = F.when(F.col("a") != 0, F.col("total_spend").cast("double") / F.col("a"))
     return r.select(
         F.col(by),
@@ -249,12 +253,59 @@ def cac_direct(
     )
 
 
-def cac_trend(spend: DataFrame, events: DataFrame, by: str = "channel") -> DataFrame:
+def touch_attribution(
+    spend: DataFrame, events: DataFrame, by: str = "channel", funnel: FunnelSpec = STANDARD_FUNNEL
+) -> DataFrame:
+    """Converters and acquisition cost per channel under three credit rules.
+
+    A converter's first conversion counts, and the touches up to it: valid events of any type
+    whose tag is a spend channel, by time, then event id. The first touch, the last touch, or
+    each touched channel in equal parts gets the credit. Converters without a touch fill a row
+    with a null channel, so each credit column adds up to all converters.
+
+    A user's touches fold into a first and a last one per channel, which Spark merges before and
+    after the shuffle, so a user's history is never gathered or sorted. ``events`` should be
+    stored valid events, since they are read several times.
+    """
+    totals = spend_rows(spend).groupBy(by).agg(F.sum(F.coalesce("spend", F.lit(0))).cast(MONEY).alias("spend"))
+    ev = valid_events(events, keep=("ts", "user_id", "event_type", "channel")).where(F.col("user_id").isNotNull())
+    # One number orders events by time, then id, and is cheap to take the least and greatest of.
+    micros = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', ts)").cast("decimal(18,0)")
+    moment = micros * F.lit("1" + "0" * 19).cast("decimal(20,0)") + F.col("event_id")
+    timed = ev.select("user_id", "event_type", tag_key("channel").alias("_tag"), moment.cast("decimal(38,0)").alias("at"))
+    converted = timed.where(F.col("event_type") == funnel.conversion).groupBy("user_id").agg(F.min("at").alias("converted_at"))
+    tagged = timed.join(sized_broadcast(channel_lookup(spend_rows(spend), by)), "_tag").select("user_id", by, "at")
+
+    touched = (
+        join_by_share(tagged, converted, "user_id").where("at <= converted_at")
+        .groupBy("user_id", by).agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    )
+    user = Window.partitionBy("user_id")  # one row per channel
+    credit = touched.select(
+        by, (F.col("first") == F.min("first").over(user)).alias("is_first"), (F.col("last") == F.max("last").over(user)).alias("is_last"),
+        (F.lit(1.0) / F.count("*").over(user)).alias("part"),
+    ).groupBy(by).agg(F.count_if("is_first").alias("first_touch"), F.count_if("is_last").alias("last_touch"), F.sum("part").alias("linear"))
+    untouched = converted.join(touched.select("user_id").distinct(), "user_id", "left_anti").agg(F.count("*").alias("n")).where("n > 0")
+
+    channels = totals.where(F.col(by).isNotNull()).join(credit, by, "left").select(
+        by, "spend", *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("first_touch", "last_touch")),
+        F.coalesce("linear", F.lit(0.0)).alias("linear"))
+    nobody = untouched.select(
+        F.lit(None).cast("string").alias(by), F.lit(0).cast(MONEY).alias("spend"), F.col("n").alias("first_touch"), F.col("n").alias("last_touch"),
+        F.col("n").cast("double").alias("linear"))
+    cost = lambda c: F.when(F.col(c) > 0, F.col("spend").cast("double") / F.col(c))
+    return channels.unionByName(nobody).select(
+        "*", cost("first_touch").alias("first_cac"), cost("last_touch").alias("last_cac"), cost("linear").alias("linear_cac"))
+
+
+def cac_trend(
+    spend: DataFrame, events: DataFrame, by: str = "channel", funnel: FunnelSpec = STANDARD_FUNNEL
+) -> DataFrame:
     """Daily, 7-row rolling and cumulative CAC per channel with a status for each day.
 
     Rolling and cumulative values are ratios of sums over rows of one channel.
     """
-    a = _attribution(spend, events, by, STANDARD_FUNNEL)
+    a = _attribution(spend, events, by, funnel)
     w = Window.partitionBy(by).orderBy("date")
     last7 = w.rowsBetween(-6, Window.currentRow)
     run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -295,4 +346,5 @@ __all__ = [
     "date_spine",
     "spend_trend",
     "tag_key",
+    "touch_attribution",
 ]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions import name_list, round_ratio, strip_blanks
 from ledgerlens.model import STANDARD_FUNNEL, FunnelSpec
 from ledgerlens.operators.attribution import channel_lookup, tag_key
-from ledgerlens.sources import sized_broadcast, spend_rows, valid_events
+from ledgerlens.sources import one_row, sized_broadcast, spend_rows, valid_events
 
 
 def _stage_order(funnel: FunnelSpec) -> F.Column:
@@ -124,11 +124,44 @@ def _pivot_users(pairs: DataFrame, channels: DataFrame, funnel: FunnelSpec, by:
     # Distinct (key, stage, user) triples first, then a plain count per pivot cell: one
     # aggregation instead of a distinct aggregate per stage (which expands every row).
     triples = pairs.select(by, "event_type", "user_id").distinct()
-    counts = triples.groupBy(by).pivot("event_type", list(funnel.stages)).count()
+    return _zero_filled(channels, triples, funnel, by)
+
+
+def _zero_filled(channels: DataFrame, users: DataFrame, funnel: FunnelSpec, by: str) -> DataFrame:
+    """Rows of ``users`` per key and stage, with 0 where there are none."""
+    counts = users.groupBy(by).pivot("event_type", list(funnel.stages)).count()
     j = channels.join(counts, by, "left")
     return j.select(F.col(by), *[F.coalesce(F.col(s), F.lit(0)).cast("bigint").alias(s) for s in funnel.stages])
 
 
+# Days that fit into one word of a bitmap (the sign bit stays free).
+WORD_DAYS = 63
+
+
+def _users_on_active_days(events: DataFrame, spend: DataFrame, funnel: FunnelSpec, by: str) -> DataFrame:
+    """(channel, stage) once for each user with an event of that stage on a day the channel had spend.
+
+    A user's days in a stage fold into a bitmap while events are still where they lie, and so do
+    a channel's days with spend. The two share a bit where they share a day, so events are
+    never multiplied by channels.
+    """
+    dated = spend_rows(spend).where(F.col(by).isNotNull())
+    first, last = dated.agg(F.min("date"), F.max("date")).first()
+    words = range((last - first).days // WORD_DAYS + 1 if first else 0)
+    day = F.date_diff("date", F.lit(first))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), day % WORD_DAYS)
+    bitmap = [F.coalesce(F.bit_or(F.when(F.floor(day / WORD_DAYS) == w, bit)), F.lit(0)).cast("long").alias(f"w{w}") for w in words]
+    names = [f"w{w}" for w in words]
+
+    ev = valid_events(events, types=funnel.stages, keep=("ts", "user_id", "event_type"))
+    ev = ev.where(F.col("user_id").isNotNull() & F.col("date").between(F.lit(first), F.lit(last)))
+    users = ev.groupBy("event_type", "user_id").agg(F.count("*").alias("events"), *bitmap)
+    active = dated.groupBy(by).agg(F.count("*").alias("rows"), *bitmap)
+    all_channels = active.agg(F.collect_list(F.struct(by, *names)).alias("channels"))
+    shared = lambda c: F.greatest(*(c[n].bitwiseAND(F.col(n)) for n in names), F.lit(0), F.lit(0)) > 0
+    return users.crossJoin(one_row(all_channels)).select(F.explode(F.filter("channels", shared)).alias("c"), "event_type").select(f"c.{by}", "event_type")
+
+
 def funnel_by_channel(
     events: DataFrame,
     spend: DataFrame,
@@ -149,10 +182,7 @@ def funnel_by_channel(
         ev = ev.where(F.col("user_id").isNotNull()).select(tag_key("channel").alias("_tag"), "event_type", "user_id").distinct()
         pairs = ev.join(sized_broadcast(channel_lookup(spend, by)), "_tag").select(by, "event_type", "user_id")
     elif mode == "date_overlap":
-        ev = valid_events(events, types=funnel.stages, keep=("ts", "user_id", "event_type"))
-        ev = ev.where(F.col("user_id").isNotNull()).select("date", "event_type", "user_id").distinct()
-        active = sized_broadcast(spend_rows(spend).select("date", by).distinct())
-        pairs = ev.join(active, "date").select(by, "event_type", "user_id")
+        return _zero_filled(channels, _users_on_active_days(events, spend, funnel, by), funnel, by)
     else:
         raise ValueError(f"unknown mode {mode!r}")
     return _pivot_users(pairs, channels, funnel, by)

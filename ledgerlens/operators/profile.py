@@ -10,13 +10,13 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import count_text, event_time, exact_double, money_text, round_ratio, unscaled
 from ledgerlens.functions.numeric import round_unscaled
 from ledgerlens.model import MONEY, STANDARD_FUNNEL
-from ledgerlens.sources import daily_spend, first_delivery, one_row, spend_rows, valid_events
+from ledgerlens.sources import daily_spend, first_delivery, one_row, spend_rows, stages_by_user
 
 # Money columns profiled by ``describe_numeric``: (table, column).
 MONEY_COLUMNS = (
@@ -58,20 +58,47 @@ def _money_values(tables: dict[str, DataFrame]) -> DataFrame:
     ])
 
 
+# Value ranges into which ``exact_quartiles`` cuts a column.
+RANGES = 64
+
+
+def exact_quartiles(values: DataFrame) -> DataFrame:
+    """``q``, the three interpolated quartiles of ``v``, per ``dataset`` and ``column_name``.
+
+    Equal values are counted first. A quantile sketch then cuts each column into ranges of about
+    equally many rows, whose running totals tell in which range a wanted rank lies. Only those
+    ranges are sorted, so no task holds all distinct values of a column.
+    """
+    column = ["dataset", "column_name"]
+    cuts = values.groupBy(*column).agg(
+        F.percentile_approx("v", [i / RANGES for i in range(1, RANGES)], 1000).alias("cuts"), F.count("*").alias("rows"))
+    ranged = (
+        values.groupBy(*column, "v").agg(F.count("*").alias("n"))
+        .join(F.broadcast(cuts), column)  # one row per column
+        .withColumn("range", F.size(F.filter("cuts", lambda c: c < F.col("v"))))
+    )
+    sizes = ranged.groupBy(*column, "rows", "range").agg(F.sum("n").alias("size"))
+    before = (F.sum("size").over(Window.partitionBy(*column).orderBy("range")) - F.col("size"))
+    # A quartile lies between two neighbouring ranks, so there are six of them, numbered 0 to 5.
+    rank = lambda i: F.least(F.floor((F.col("rows") - 1) * (i // 2 + 1) / 4) + i % 2, F.col("rows") - 1)
+    wanted = sizes.withColumn("before", before).select("*", F.inline(F.array(*(
+        F.struct(F.lit(i).alias("nth"), rank(i).alias("rank")) for i in range(6))))).where("rank >= before AND rank < before + size")
+    upto = F.col("before") + F.sum("n").over(Window.partitionBy(*column, "nth").orderBy("v"))
+    ranks = ranged.join(F.broadcast(wanted.drop("size", "rows")), [*column, "range"]).withColumn("upto", upto)
+    found = ranks.where("rank < upto AND rank >= upto - n").groupBy(*column, "rows").agg(
+        *(F.max(F.when(F.col("nth") == i, F.col("v"))).cast("double").alias(f"v{i}") for i in range(6)))
+    part = lambda q: (F.col("rows") - 1) * q % 4 / 4
+    return found.select(*column, F.array(*(F.col(f"v{2 * q - 2}") + part(q) * (F.col(f"v{2 * q - 1}") - F.col(f"v{2 * q - 2}")) for q in (1, 2, 3))).alias("q"))
+
+
 def describe_numeric(tables: dict[str, DataFrame], approximate: bool = False, accuracy: int = 10000) -> DataFrame:
     """count, mean, sample std, min, quartiles and max of each money column, also one without values.
 
-    Exact quartiles interpolate linearly between order statistics; the exact aggregate
-    keeps one entry per distinct value of a column in memory. ``approximate`` uses a
+    Exact quartiles interpolate linearly between order statistics. ``approximate`` uses a
     quantile sketch instead, with rank error at most 1/``accuracy`` of the count.
     """
     v = _money_values(tables).where(F.col("v").isNotNull())
-    probs = [0.25, 0.5, 0.75]
-    q = (
-        F.percentile_approx("v", probs, accuracy)
-        if approximate
-        else F.percentile(F.col("v"), F.array(*[F.lit(p) for p in probs]))
-    )
+    q = F.percentile_approx("v", [0.25, 0.5, 0.75], accuracy) if approximate else F.lit(None).cast("array<double>")
     g = v.groupBy("dataset", "column_name").agg(
         F.count("v").alias("count"),
         exact_double(unscaled(F.sum("v")), unscaled(F.count("v"))).alias("mean"),
@@ -80,6 +107,8 @@ def describe_numeric(tables: dict[str, DataFrame], approximate: bool = False, ac
         q.alias("q"),
         F.max("v").cast("double").alias("max"),
     )
+    if not approximate:
+        g = g.drop("q").join(exact_quartiles(v), ["dataset", "column_name"])
     listed = g.sparkSession.createDataFrame(MONEY_COLUMNS, "dataset string, column_name string")
     return listed.join(g, ["dataset", "column_name"], "left").select(
         "dataset",
@@ -166,10 +195,10 @@ def dataset_stats(spend: DataFrame, events: DataFrame, reported: DataFrame, fina
     sd = daily_spend(spend).agg(
         F.sum("spend").cast(MONEY).alias("sd_total"), F.count(F.lit(1)).alias("sd_rows")
     )
-    ev = valid_events(events, keep=("ts", "user_id", "event_type")).agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count_distinct("user_id").alias("users"),
-        F.count_distinct(F.when(F.col("event_type") == STANDARD_FUNNEL.conversion, F.col("user_id"))).alias("converters"),
+    ev = stages_by_user(events, converted=STANDARD_FUNNEL.conversion).agg(
+        F.coalesce(F.sum("events"), F.lit(0)).alias("events"),
+        F.count("user_id").alias("users"),
+        F.count_if(F.col("user_id").isNotNull() & F.col("converted")).alias("converters"),
     )
     r = reported.agg(F.coalesce(F.sum("reported_revenue"), F.lit(0)).cast(MONEY).alias("rep"))
     f = finance.agg(F.coalesce(F.sum("actual_revenue"), F.lit(0)).cast(MONEY).alias("fin"))

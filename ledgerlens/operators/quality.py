@@ -388,6 +388,20 @@ __all__ = [
 ]
 
 
+def currency_consistency(spend: DataFrame) -> DataFrame:
+    """Days and channels with spend rows whose currency isn't spelled as three capital letters.
+
+    A missing code offends no spelling. ``codes`` lists the offending ones exactly as stored.
+    """
+    offends = F.col("spend_currency").isNotNull() & ~F.coalesce(F.col("spend_currency").rlike(r"\A[A-Z]{3}\z"), F.lit(False))
+    return spend.groupBy("date", "channel").agg(
+        F.count("*").alias("spend_rows"),
+        F.count_if(offends).alias("offending_rows"),
+        F.coalesce(F.sum(F.when(offends, F.col("spend"))), F.lit(0)).cast(MONEY).alias("offending_spend"),
+        name_list(F.when(offends, F.col("spend_currency"))).alias("codes"),
+    ).where("offending_rows > 0").orderBy("date", "channel")
+
+
 def restated_spend(spend: DataFrame) -> DataFrame:
     """(date, campaign) keys whose spend was exported as several rows with different amounts.
 

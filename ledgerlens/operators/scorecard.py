@@ -20,10 +20,10 @@ from ledgerlens.functions import (
     round_ratio,
     unscaled,
 )
-from ledgerlens.model import CAC_TARGET, MONEY, STANDARD_FUNNEL
+from ledgerlens.model import CAC_TARGET, MONEY, STANDARD_FUNNEL, FunnelSpec
 from ledgerlens.operators.attribution import _attribution, cac_vs_target
 from ledgerlens.operators.roas import allocated_measures
-from ledgerlens.sources import daily_reported, daily_spend, one_row, spend_rows, valid_events
+from ledgerlens.sources import daily_reported, daily_spend, one_row, spend_rows, stages_by_user
 
 
 def _zero():
@@ -38,12 +38,14 @@ def _band(num, den, bands, otherwise):
     return expr.otherwise(otherwise)
 
 
-def channel_scorecard(spend: DataFrame, events: DataFrame, reported: DataFrame, by: str = "channel") -> DataFrame:
+def channel_scorecard(
+    spend: DataFrame, events: DataFrame, reported: DataFrame, by: str = "channel", funnel: FunnelSpec = STANDARD_FUNNEL
+) -> DataFrame:
     """Per channel spend, reported revenue, ROAS, attributed conversions, CPA, tier and advice.
 
     Tiers and advice are set on the unrounded reported ROAS.
     """
-    a = _attribution(spend, events, by, STANDARD_FUNNEL).groupBy(by).agg(
+    a = _attribution(spend, events, by, funnel).groupBy(by).agg(
         F.sum("spend").cast(MONEY).alias("total_spend"),
         F.count(F.lit(1)).alias("active_days"),
         F.sum("attributed_conversions").alias("att"),
@@ -61,7 +63,7 @@ def channel_scorecard(spend: DataFrame, events: DataFrame, reported: DataFrame,
         rev.alias("marketing_revenue"),
         F.coalesce(money_mean("rev", "rev_days"), _zero()).alias("avg_daily_revenue"),
         round_ratio(rev, "total_spend", 2).alias("roas"),
-        F.col("att").alias("attributed_conversions"),
+        round_double("att", 2).alias("attributed_conversions"),
         round_double(F.when(F.col("att") > 0, F.col("total_spend").cast("double") / F.col("att")), 2).alias("cost_per_acquisition"),
         (rev - F.col("total_spend")).cast(MONEY).alias("gross_profit"),
         _band(rev, "total_spend", [(2.5, "TIER_1_STAR"), (1.5, "TIER_2_GOOD"), (1, "TIER_3_BREAK_EVEN")], "TIER_4_UNDERPERFORMING").alias("performance_tier"),
@@ -152,7 +154,9 @@ def scorecard_highlights(scorecard: DataFrame, losses: DataFrame, by: str = "cha
     )
 
 
-def _headline_totals(spend: DataFrame, events: DataFrame, reported: DataFrame, finance: DataFrame) -> DataFrame:
+def _headline_totals(
+    spend: DataFrame, events: DataFrame, reported: DataFrame, finance: DataFrame, funnel: FunnelSpec = STANDARD_FUNNEL
+) -> DataFrame:
     s = spend_rows(spend).agg(
         F.coalesce(F.sum(F.coalesce("spend", _zero())), _zero()).cast(MONEY).alias("spend"),
         F.count_distinct("channel").alias("channels"),
@@ -165,12 +169,8 @@ def _headline_totals(spend: DataFrame, events: DataFrame, reported: DataFrame, f
         F.coalesce(F.sum(F.coalesce("actual_revenue", _zero())), _zero()).cast(MONEY).alias("fin"),
         F.count_distinct("product_id").alias("products"),
     )
-    ev = valid_events(events, keep=("ts", "user_id", "event_type")).where(F.col("user_id").isNotNull())
-    e = ev.agg(
-        F.count_distinct("user_id").alias("users"),
-        F.count_distinct(F.when(F.col("event_type") == STANDARD_FUNNEL.conversion, F.col("user_id"))).alias("converters"),
-        F.count_distinct(F.when(F.col("event_type") == STANDARD_FUNNEL.stages[0], F.col("user_id"))).alias("top_users"),
-    )
+    known = stages_by_user(events, converted=funnel.conversion, started=funnel.stages[0]).where(F.col("user_id").isNotNull())
+    e = known.agg(F.count("*").alias("users"), F.count_if("converted").alias("converters"), F.count_if("started").alias("top_users"))
     return s.crossJoin(one_row(r)).crossJoin(one_row(f)).crossJoin(one_row(e))
 
 
@@ -203,10 +203,11 @@ def executive_summary(spend: DataFrame, events: DataFrame, reported: DataFrame,
 
 
 def summary_metrics(
-    spend: DataFrame, events: DataFrame, reported: DataFrame, finance: DataFrame, as_of: str = "2024-07-01"
+    spend: DataFrame, events: DataFrame, reported: DataFrame, finance: DataFrame, as_of: str = "2024-07-01",
+    funnel: FunnelSpec = STANDARD_FUNNEL,
 ) -> DataFrame:
     """One row of numeric KPIs; ``as_of`` stands in for the wall clock."""
-    t = _headline_totals(spend, events, reported, finance)
+    t = _headline_totals(spend, events, reported, finance, funnel)
     var = (F.col("rep") - F.col("fin")).cast(MONEY)
     return t.select(
         F.col("spend").alias("total_marketing_spend"),

@@ -41,7 +41,7 @@ SELECT channel, CAST(total AS DECIMAL(38, 2)) AS total_spend, days AS active_day
        CAST(rev AS DECIMAL(38, 2)) AS marketing_revenue,
        COALESCE(CASE WHEN CAST(rdays AS HUGEINT) <> 0 THEN CAST(CAST(sign(CAST(ROUND((rev) * 100) AS HUGEINT)) * ((abs(CAST(ROUND((rev) * 100) AS HUGEINT)) * 2 + CAST(rdays AS HUGEINT)) // (2 * CAST(rdays AS HUGEINT))) AS DECIMAL(38, 2)) * 0.01 AS DECIMAL(38, 2)) END, CAST(0 AS DECIMAL(38, 2))) AS avg_daily_revenue,
        CASE WHEN (CAST(ROUND((total) * 100) AS HUGEINT)) <> 0 THEN CAST(sign(CAST(ROUND((rev) * 100) AS HUGEINT)) * sign(CAST(ROUND((total) * 100) AS HUGEINT)) * ((abs((CAST(ROUND((rev) * 100) AS HUGEINT)) * 100) * 2 + abs(CAST(ROUND((total) * 100) AS HUGEINT))) // (2 * abs(CAST(ROUND((total) * 100) AS HUGEINT)))) AS DOUBLE) / 100 END AS roas,
-       att AS attributed_conversions,
+       ROUND(att, 2) AS attributed_conversions,
        CASE WHEN att > 0 THEN ROUND(CAST(total AS DOUBLE) / att, 2) END AS cost_per_acquisition,
        CAST(rev - total AS DECIMAL(38, 2)) AS gross_profit,
        CASE WHEN (total > 0 AND rev >= 2.5 * total) OR (total < 0 AND rev <= 2.5 * total) THEN 'TIER_1_STAR' WHEN (total > 0 AND rev >= 1.5 * total) OR (total < 0 AND rev <= 1.5 * total) THEN 'TIER_2_GOOD' WHEN (total > 0 AND rev >= 1 * total) OR (total < 0 AND rev <= 1 * total) THEN 'TIER_3_BREAK_EVEN' ELSE 'TIER_4_UNDERPERFORMING' END AS performance_tier,

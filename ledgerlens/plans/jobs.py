@@ -7,14 +7,15 @@ with the same columns (a slice of a period, a streaming micro-batch, a test fixt
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-
-from ledgerlens.operators import anomalies, attribution, funnel, profile, quality, reconcile, roas, scorecard
 import hashlib
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens import streaming
+from ledgerlens.operators import anomalies, attribution, audits, funnel, orders, profile, quality, reconcile, roas, scorecard
 from ledgerlens.plans import runs
-from ledgerlens.sources import load_ledgers, read_table
+from ledgerlens.sources import Ledgers, load_ledgers, read_table, signup_steps, stored_events
 from ledgerlens.sources.versioned import shared_root
 
 
@@ -22,6 +23,16 @@ def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, n) for n in names]
 
 
+def _with_stored_events(spark: SparkSession, data_dir: str) -> Ledgers:
+    """The ledgers and, beside them, their valid events as kept in the shared folder."""
+    return replace(load_ledgers(spark, data_dir), valid=stored_events(spark, data_dir))
+
+
+def _root(spark: SparkSession, name: str, data_dir: str) -> str:
+    """The shared folder for results of job ``name`` over ``data_dir``, so that sources never mix."""
+    return shared_root(spark, f"{name}/{hashlib.sha1(data_dir.rstrip('/').encode()).hexdigest()[:16]}")
+
+
 # Reconciliation ---------------------------------------------------------------------
 
 
@@ -350,7 +361,7 @@ def tier_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scorecard_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
-    led = load_ledgers(spark, data_dir)
+    led = replace(load_ledgers(spark, data_dir), events=stored_events(spark, data_dir))
     card = scorecard.efficiency_scorecard(led.spend, led.events, led.reported, led.finance)
     return scorecard.scorecard_highlights(card, funnel.funnel_losses(led.events))
 
@@ -432,55 +443,89 @@ def check_date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten verdicts; every check's detail rows are kept beside them in the shared folder."""
-    return runs.quality_run(spark, load_ledgers(spark, data_dir), shared_root(spark, "quality_suite"))
+    return runs.quality_run(spark, _with_stored_events(spark, data_dir), _root(spark, "quality_suite", data_dir))
 
 
 # Composite runs: results are kept as a committed version in the shared checkpoint folder.
 
 
 def ledger_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    return runs.ledger_load(spark, data_dir, shared_root(spark, "ledgers"))
+    return runs.ledger_load(spark, data_dir, _root(spark, "ledgers", data_dir))
+
+
+def parse_temporal(spark: SparkSession, data_dir: str) -> DataFrame:
+    return runs.parse_temporal(spark, data_dir, _root(spark, "dated_ledgers", data_dir))
 
 
 def reconciliation_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return runs.reconciliation_report(load_ledgers(spark, data_dir)).summary
+    return runs.reconciliation_run(spark, _with_stored_events(spark, data_dir), _root(spark, "reconciliation_report", data_dir))
 
 
 def metrics_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    return runs.metrics_export(spark, load_ledgers(spark, data_dir), shared_root(spark, "metrics_export"))
+    return runs.metrics_export(spark, _with_stored_events(spark, data_dir), _root(spark, "metrics_export", data_dir))
 
 
 def reconciliation_analysis_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    return runs.reconciliation_analysis_run(spark, load_ledgers(spark, data_dir), shared_root(spark, "reconciliation_analysis"))
+    led = _with_stored_events(spark, data_dir)
+    return runs.reconciliation_analysis_run(spark, led, _root(spark, "reconciliation_analysis", data_dir))
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    return runs.dashboard_refresh(spark, load_ledgers(spark, data_dir), shared_root(spark, "dashboard"))
+    return runs.dashboard_refresh(spark, _with_stored_events(spark, data_dir), _root(spark, "dashboard", data_dir))
+
+
+def quarterly_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The second quarter of 2024."""
+    root = _root(spark, "period_review", data_dir)
+    return runs.period_review(spark, _with_stored_events(spark, data_dir), root, "2024-04-01", "2024-06-30")
 
 
 def eda_profile_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    return runs.eda_profile_run(spark, load_ledgers(spark, data_dir), shared_root(spark, "eda_profile"))
+    return runs.eda_profile_run(spark, _with_stored_events(spark, data_dir), _root(spark, "eda_profile", data_dir))
 
 
 def misreporting_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    return runs.misreporting_review(spark, load_ledgers(spark, data_dir), shared_root(spark, "misreporting_review"))
+    return runs.misreporting_review(spark, _with_stored_events(spark, data_dir), _root(spark, "misreporting_review", data_dir))
 
 
+def signup_funnel_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversion figures of the subscription funnel; the full results are kept beside them."""
+    (signups,) = _tables(spark, data_dir, "signup_events")
+    results = audits.conversion_audit(signup_steps(signups), load_ledgers(spark, data_dir))
+    return audits.audit_figures(runs.kept(spark, results, _root(spark, "signup_funnel", data_dir)))
 
-# Streams: state and results live under the shared checkpoint folder, one per source folder.
 
+# Audits that combine or repeat analyses ----------------------------------------------------
 
-def _stream_root(spark: SparkSession, name: str, data_dir: str) -> str:
-    key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
-    return shared_root(spark, f"streams/{name}/{key}")
+
+def test_account_exclusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    return audits.test_account_exclusion(replace(load_ledgers(spark, data_dir), events=stored_events(spark, data_dir)))
+
+
+def touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    (s,) = _tables(spark, data_dir, "ad_spend")
+    return attribution.touch_attribution(s, stored_events(spark, data_dir))
+
+
+def gap_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
+    r, f = _tables(spark, data_dir, "reported_revenue", "finance_invoices")
+    return orders.gap_by_cause(r, f)
+
+
+def currency_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
+    (s,) = _tables(spark, data_dir, "ad_spend")
+    return quality.currency_consistency(s)
+
+
+# Streams: state and results live under the shared checkpoint folder, one per source folder.
 
 
 def stream_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return streaming.funnel_daily(spark, data_dir, _stream_root(spark, "funnel_daily", data_dir))
+    return streaming.funnel_daily(spark, data_dir, _root(spark, "streams/funnel_daily", data_dir))
 
 
 def stream_daily_variance(spark: SparkSession, data_dir: str) -> DataFrame:
-    return streaming.daily_variance(spark, data_dir, _stream_root(spark, "daily_variance", data_dir))
+    return streaming.daily_variance(spark, data_dir, _root(spark, "streams/daily_variance", data_dir))
 
 
 # Added checks of the feeds --------------------------------------------------------------

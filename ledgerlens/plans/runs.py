@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.functions import bad_time_reason, event_time, ratio
+from ledgerlens.functions import ratio
 from ledgerlens.model import DATE_COLUMN, LEDGER_TABLES, STANDARD_FUNNEL
 from ledgerlens.operators import (
     anomalies,
@@ -28,7 +28,7 @@ from ledgerlens.operators import (
     roas,
     scorecard,
 )
-from ledgerlens.sources import Ledgers, canonical_events, read_table
+from ledgerlens.sources import Ledgers, canonical_events, dates, read_table
 from ledgerlens.sources.versioned import commit, new_run_id, read_version, write_version
 
 
@@ -43,14 +43,12 @@ def _counts(spark: SparkSession, root: str, run_id: str, names: list[str], label
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def _prepared(spark: SparkSession, led: Ledgers, root: str, run_id: str) -> Ledgers:
-    """The ledgers with events parsed and de-duplicated once, written and read back.
+def _prepared(led: Ledgers) -> Ledgers:
+    """The ledgers with valid events in place of the stored ones, for every analysis of the run.
 
-    Every analysis of the run then reads the canonical events instead of repeating the
-    largest shuffle of the run; checks of stored rows keep using ``led.events``.
+    Checks of stored rows keep using ``led.events``.
     """
-    write_version(canonical_events(led.events), root, "canonical_events", run_id)
-    return replace(led, events=read_version(spark, root, "canonical_events", run_id))
+    return replace(led, events=led.valid if led.valid is not None else canonical_events(led.events))
 
 
 def _write_all(results: dict[str, DataFrame], root: str, run_id: str, fmt: str = "parquet",
@@ -63,33 +61,36 @@ def _write_all(results: dict[str, DataFrame], root: str, run_id: str, fmt: str =
     return list(results)
 
 
+def kept(spark: SparkSession, results: dict[str, DataFrame], out_root: str) -> dict[str, DataFrame]:
+    """The results written as one committed version and read back."""
+    run_id = new_run_id()
+    commit(spark, out_root, run_id, _write_all(results, out_root, run_id))
+    return {name: read_version(spark, out_root, name, run_id) for name in results}
+
+
 # Ledger load --------------------------------------------------------------------------
 
 
-def parse_temporal(df: DataFrame, table: str) -> tuple[DataFrame | None, DataFrame]:
-    """Split a raw ledger into rows with a usable date and quarantined rows with a reason.
+def parse_temporal(spark: SparkSession, data_dir: str, out_root: str) -> DataFrame:
+    """Split every ledger by its date column, keep both sides, and count each rejected value.
 
-    For the funnel feed the good rows come from ``canonical_events`` (which also drops
-    redeliveries), so only the rejected rows are returned here.
+    Writes ``<ledger>`` (good rows with the parsed time and date) and ``rejected_<ledger>``
+    (whole rows with the raw value and reason), which together hold every stored row. Dates
+    are read as stored, so text in place of a date isn't lost.
     """
-    col = DATE_COLUMN[table]
-    if table == "funnel_events":
-        good = None  # loaded by canonical_events, which also drops redeliveries
-        bad = df.where(event_time(col).isNull()).select(
-            F.lit(table).alias("table_name"),
-            F.col(col).cast("string").alias("raw_value"),
-            bad_time_reason(col).alias("reason"),
-            F.to_json(F.struct(*df.columns)).alias("record"),
-        )
-    else:
-        good = df.where(F.col(col).isNotNull())
-        bad = df.where(F.col(col).isNull()).select(
-            F.lit(table).alias("table_name"),
-            F.lit(None).cast("string").alias("raw_value"),
-            F.lit("null date").alias("reason"),
-            F.to_json(F.struct(*df.columns)).alias("record"),
-        )
-    return good, bad
+    run_id = new_run_id()
+    tables = {}
+    for name, column in DATE_COLUMN.items():
+        split = dates.parse_temporal(read_table(spark, data_dir, name, raw_dates=True), column)
+        tables |= {name: split.good, f"rejected_{name}": split.rejected}
+    commit(spark, out_root, run_id, _write_all(tables, out_root, run_id))
+    frames = [
+        read_version(spark, out_root, f"rejected_{name}", run_id)
+        .groupBy("raw_value", "reason").agg(F.count("*").alias("row_count"))
+        .select(F.lit(name).alias("table_name"), F.lit(column).alias("column_name"), "raw_value", "reason", "row_count")
+        for name, column in DATE_COLUMN.items()
+    ]
+    return reduce(lambda a, b: a.unionByName(b), frames)
 
 
 def ledger_load(spark: SparkSession, data_dir: str, out_root: str) -> DataFrame:
@@ -104,11 +105,10 @@ def ledger_load(spark: SparkSession, data_dir: str, out_root: str) -> DataFrame:
     raw = {t: read_table(spark, data_dir, t, strict=True) for t in LEDGER_TABLES}
     quarantine = []
     for t, df in raw.items():
-        good, bad = parse_temporal(df, t)
-        if t == "funnel_events":
-            good = canonical_events(df)
+        split = dates.parse_temporal(df, DATE_COLUMN[t])
+        good = canonical_events(df) if t == "funnel_events" else split.good.select(*df.columns)
         write_version(good, out_root, t, run_id)
-        quarantine.append(bad)
+        quarantine.append(split.rejected.select(F.lit(t).alias("table_name"), "raw_value", "reason", F.to_json("row").alias("record")))
     write_version(reduce(lambda a, b: a.unionByName(b), quarantine), out_root, "quarantine", run_id)
     commit(spark, out_root, run_id, list(LEDGER_TABLES) + ["quarantine"])
 
@@ -166,6 +166,15 @@ def reconciliation_report(led: Ledgers) -> ReconciliationReport:
     return ReconciliationReport(summary=summary, roas=r, cac=c, anomalies=a)
 
 
+def reconciliation_run(spark: SparkSession, led: Ledgers, out_root: str) -> DataFrame:
+    """Write the report's three frames and its summary, and return the summary as written.
+
+    Nothing is committed unless all four were written, so a failing part fails the run.
+    """
+    report = reconciliation_report(_prepared(led))
+    return kept(spark, vars(report), out_root)["summary"]
+
+
 # Metrics export ---------------------------------------------------------------------------
 
 
@@ -182,9 +191,13 @@ def metric_tables(led: Ledgers, as_of: str = "2024-07-01") -> dict[str, DataFram
 
 
 def metrics_export(spark: SparkSession, led: Ledgers, out_root: str, fmt: str = "csv") -> DataFrame:
-    """Write the six metric tables as headed files, then count each back from disk."""
+    """Write the six metric tables as headed files, then count each back from disk.
+
+    Each run has a folder of its own that holds exactly the six tables, so none of them can mix
+    with an older export. ``versioned.current_run`` names the newest complete one.
+    """
     run_id = new_run_id()
-    names = _write_all(metric_tables(_prepared(spark, led, out_root, run_id)), out_root, run_id, fmt)
+    names = _write_all(metric_tables(_prepared(led)), out_root, run_id, fmt)
     commit(spark, out_root, run_id, names)
     return _counts(spark, out_root, run_id, names, "table_name", fmt)
 
@@ -207,7 +220,7 @@ def reconciliation_analysis_run(spark: SparkSession, led: Ledgers, out_root: str
     the bottleneck on the drop-off) read the written earlier result back.
     """
     run_id = new_run_id()
-    s, e, r, f = led.spend, _prepared(spark, led, out_root, run_id).events, led.reported, led.finance
+    s, e, r, f = led.spend, _prepared(led).events, led.reported, led.finance
     _write_all({
         "constraint_violations": quality.constraint_violations(led.by_table()),
         "cac_spend_weighted": attribution.cac_spend_weighted(s, e),
@@ -230,22 +243,28 @@ def reconciliation_analysis_run(spark: SparkSession, led: Ledgers, out_root: str
     return _counts(spark, out_root, run_id, list(ANALYSIS_RESULTS), "result_name")
 
 
+def within(led: Ledgers, date_start: str | None = None, date_end: str | None = None) -> Ledgers:
+    """The ledgers' rows dated within an inclusive period; a bound of None leaves that side open.
+
+    Rows without a usable date belong to no period. Of valid events kept by date, only those
+    days are read.
+    """
+    if date_start is None and date_end is None:
+        return led
+    cut = lambda df, column: reconcile.slice_ledger(df, column, date_start, date_end)
+    events = _prepared(led).events
+    return replace(
+        led, spend=cut(led.spend, "date"), reported=cut(led.reported, "report_date"), finance=cut(led.finance, "invoice_date"),
+        events=cut(events, "event_date"), valid=cut(events, "event_date"),
+    )
+
+
 def dashboard_feeds(led: Ledgers, date_start: str | None = None, date_end: str | None = None,
                     channel: str | None = None) -> dict[str, DataFrame]:
     """The dashboard's seven feeds. Dates filter the ledgers before any window; the
     channel filters the feeds after allocation, so shares still use every channel."""
-    s = reconcile.slice_ledger(led.spend, "date", date_start, date_end)
-    r = reconcile.slice_ledger(led.reported, "report_date", date_start, date_end)
-    f = reconcile.slice_ledger(led.finance, "invoice_date", date_start, date_end)
-    e = led.events
-    if date_start is not None or date_end is not None:
-        d = F.to_date(event_time("event_time"))
-        cond = F.lit(True)
-        if date_start is not None:
-            cond = cond & (d >= F.lit(date_start).cast("date"))
-        if date_end is not None:
-            cond = cond & (d <= F.lit(date_end).cast("date"))
-        e = e.where(cond)
+    led = within(led, date_start, date_end)
+    s, e, r, f = led.spend, led.events, led.reported, led.finance
     feeds = {
         "spend_trend": attribution.spend_trend(s),
         "roas_allocated": roas.roas_allocated(s, r, f),
@@ -271,7 +290,7 @@ def dashboard_refresh(spark: SparkSession, led: Ledgers, out_root: str, date_sta
     The views point at the version just written, so a refresh replaces what they show.
     """
     run_id = new_run_id()
-    names = _write_all(dashboard_feeds(_prepared(spark, led, out_root, run_id), date_start, date_end, channel), out_root, run_id)
+    names = _write_all(dashboard_feeds(_prepared(led), date_start, date_end, channel), out_root, run_id)
     write_version(attribution.date_spine(led.spend), out_root, "date_spine", run_id)
     write_version(roas.channel_performance(led.spend, led.reported), out_root, "channel_performance", run_id)
     commit(spark, out_root, run_id, names + list(DASHBOARD_VIEWS))
@@ -280,6 +299,33 @@ def dashboard_refresh(spark: SparkSession, led: Ledgers, out_root: str, date_sta
     return _counts(spark, out_root, run_id, names + list(DASHBOARD_VIEWS), "result_name")
 
 
+# The column of each result that a period review adds up as its control total.
+CONTROL_COLUMNS = {
+    "spend_trend": "cumulative_spend", "roas_allocated": "marketing_revenue", "funnel_losses": "unique_users",
+    "variance_calendar": "variance_amount", "cac_trend": "attributed_conversions", "misreporting_flags": "priority_order",
+    "flag_summary": "flag_count", "summary_metrics": "total_conversions",
+}
+
+
+def period_review(spark: SparkSession, led: Ledgers, out_root: str, date_start: str, date_end: str) -> DataFrame:
+    """Write the seven dashboard feeds and the headline KPIs of one period.
+
+    Everything that runs or adds up over days begins anew with the period. Returns the rows and
+    a control total of each written result.
+    """
+    run_id = new_run_id()
+    part = within(_prepared(led), date_start, date_end)
+    results = dashboard_feeds(part) | {"summary_metrics": scorecard.summary_metrics(part.spend, part.events, part.reported, part.finance)}
+    commit(spark, out_root, run_id, _write_all(results, out_root, run_id))
+    frames = [
+        read_version(spark, out_root, name, run_id).agg(
+            F.count("*").alias("row_count"), F.coalesce(F.sum(column).cast("double"), F.lit(0.0)).alias("control_total"))
+        .select(F.lit(name).alias("result_name"), "row_count", "control_total")
+        for name, column in CONTROL_COLUMNS.items()
+    ]
+    return reduce(lambda a, b: a.unionByName(b), frames)
+
+
 def eda_results(led: Ledgers, valid: Ledgers | None = None) -> dict[str, DataFrame]:
     """The nine profiling results; ``valid`` may carry pre-loaded canonical events."""
     t = led.by_table()
@@ -300,7 +346,7 @@ def eda_results(led: Ledgers, valid: Ledgers | None = None) -> dict[str, DataFra
 def eda_profile_run(spark: SparkSession, led: Ledgers, out_root: str) -> DataFrame:
     """Produce and keep the nine profiling results; the input tables are only read."""
     run_id = new_run_id()
-    names = _write_all(eda_results(led, _prepared(spark, led, out_root, run_id)), out_root, run_id)
+    names = _write_all(eda_results(led, _prepared(led)), out_root, run_id)
     commit(spark, out_root, run_id, names)
     return _counts(spark, out_root, run_id, names, "result_name")
 
@@ -318,7 +364,7 @@ def review_lists(led: Ledgers) -> dict[str, DataFrame]:
 def misreporting_review(spark: SparkSession, led: Ledgers, out_root: str) -> DataFrame:
     """Produce and keep the five anomaly lists, each with its own severity."""
     run_id = new_run_id()
-    names = _write_all(review_lists(_prepared(spark, led, out_root, run_id)), out_root, run_id)
+    names = _write_all(review_lists(_prepared(led)), out_root, run_id)
     commit(spark, out_root, run_id, names)
     return _counts(spark, out_root, run_id, names, "result_name")
 
@@ -329,7 +375,7 @@ def quality_run(spark: SparkSession, led: Ledgers, out_root: str) -> DataFrame:
     The verdicts are graded from the detail rows as written, so no check runs twice.
     """
     run_id = new_run_id()
-    checks = quality.run_checks(led, valid_events=_prepared(spark, led, out_root, run_id).events)
+    checks = quality.run_checks(led, valid_events=_prepared(led).events)
     names = _write_all(checks, out_root, run_id)
     written = {n: read_version(spark, out_root, n, run_id) for n in names}
     write_version(quality.grade(written), out_root, "quality_suite", run_id)

@@ -9,8 +9,11 @@ from ledgerlens.sources.canonical import (
     one_row,
     sized_broadcast,
     spend_rows,
+    stages_by_user,
     valid_events,
 )
+from ledgerlens.sources.dates import parse_temporal
+from ledgerlens.sources.events import signup_steps, stored_events
 from ledgerlens.sources.tables import (
     Ledgers,
     MissingColumnError,
@@ -31,9 +34,13 @@ __all__ = [
     "first_delivery",
     "load_ledgers",
     "one_row",
+    "parse_temporal",
     "read_table",
+    "signup_steps",
     "sized_broadcast",
     "spend_rows",
+    "stages_by_user",
+    "stored_events",
     "table_path",
     "valid_events",
 ]

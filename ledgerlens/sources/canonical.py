@@ -35,8 +35,7 @@ CANONICAL_TIME = "event_ts"
 
 def canonical_events(events: DataFrame) -> DataFrame:
     """Stored events with a valid time, one per event_id (the first delivery), every
-    stored column kept plus ``event_ts`` and ``event_date``. Loaded once and reused,
-    this spares every later analysis its own parse and de-duplication shuffle."""
+    stored column kept plus ``event_ts`` and ``event_date``."""
     parsed = events.withColumn(CANONICAL_TIME, event_time("event_time")).where(F.col(CANONICAL_TIME).isNotNull())
     return first_delivery(parsed).withColumn("event_date", F.to_date(CANONICAL_TIME))
 
@@ -71,10 +70,11 @@ def valid_events(
             normalise_type("event_type").alias("event_type"),
             "channel",
             "campaign_id",
+            F.col("event_date").alias("date"),
         )
         if types is not None:
             ready = ready.where(F.col("event_type").isin(list(types)))
-        return ready.select("event_id", *keep, F.to_date("ts").alias("date"))
+        return ready.select("event_id", *keep, "date")
     parsed = events.select(
         "event_id",
         "ingested_at",
@@ -90,6 +90,17 @@ def valid_events(
     return first.select("event_id", *keep, F.to_date("ts").alias("date"))
 
 
+def stages_by_user(events: DataFrame, **stages: str) -> DataFrame:
+    """One row per user, the anonymous included: their valid ``events`` and, for each of
+    ``stages``, whether they have an event of that type.
+
+    Users who did one thing or another are then plain counts. Counting several kinds of
+    distinct users at once would instead send every event through the shuffle once per kind.
+    """
+    flags = (F.max(F.coalesce(F.col("event_type") == stage, F.lit(False))).alias(name) for name, stage in stages.items())
+    return valid_events(events, keep=("ts", "user_id", "event_type")).groupBy("user_id").agg(F.count("*").alias("events"), *flags)
+
+
 def spend_rows(spend: DataFrame) -> DataFrame:
     """Spend rows that carry a date."""
     return spend.where(F.col("date").isNotNull())

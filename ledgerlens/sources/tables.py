@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.model import COLUMN_ALIASES, LEDGER_SCHEMAS, REQUIRED_COLUMNS
+from ledgerlens.model import COLUMN_ALIASES, DATE_COLUMN, LEDGER_SCHEMAS, REQUIRED_COLUMNS
 
 
 class MissingColumnError(ValueError):
@@ -18,15 +18,16 @@ def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
     return f"{data_dir.rstrip('/')}/{name}.{fmt}"
 
 
-def conform(df: DataFrame, name: str, strict: bool = False) -> DataFrame:
+def conform(df: DataFrame, name: str, strict: bool = False, raw_dates: bool = False) -> DataFrame:
     """Select the declared columns of table ``name`` in declared order and types.
 
     Older exports spell some columns differently (``event`` for ``event_type``, ``date``
     for ``report_date``, ``campaign`` for ``channel``); those are renamed. A missing
     required column fails; a missing optional one loads as a typed NULL, except a
     missing ``event_id``, which is numbered so every stored event stays its own event.
-    With ``strict`` every declared column is required. Extra stored columns are
-    dropped. A cast between equal types is removed by the
+    With ``strict`` every declared column is required. With ``raw_dates`` the column that
+    dates a row keeps its stored type, so that a bad date's text isn't lost. Extra stored
+    columns are dropped. A cast between equal types is removed by the
     optimizer, so a conforming Parquet scan keeps its pushed filters and pruning.
     """
     declared = LEDGER_SCHEMAS[name]
@@ -48,14 +49,15 @@ def conform(df: DataFrame, name: str, strict: bool = False) -> DataFrame:
                 cols.append(F.lit(None).cast(t).alias(c))
             continue
         src = F.col(have[c.lower()])
-        if types[have[c.lower()]] == t:
+        if types[have[c.lower()]] == t or (raw_dates and c == DATE_COLUMN.get(name)):
             cols.append(src.alias(c))
         else:
             cols.append(src.cast("string").try_cast(t).alias(c) if t.startswith("decimal") else src.try_cast(t).alias(c))
     return df.select(*cols)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet", strict: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parquet", strict: bool = False,
+               raw_dates: bool = False) -> DataFrame:
     """Read one stored table (Parquet, or CSV with a header) and conform it to its schema."""
     path = table_path(data_dir, name, fmt)
     if fmt == "parquet":
@@ -64,18 +66,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str, fmt: str = "parque
         raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
     else:
         raise ValueError(f"unsupported format {fmt!r}")
-    return conform(raw, name, strict)
+    return conform(raw, name, strict, raw_dates)
 
 
 @dataclass(frozen=True)
 class Ledgers:
-    """The four raw ledgers, plus the optional budget plan, as stored."""
+    """The four raw ledgers, plus the optional budget plan, as stored.
+
+    ``valid`` may hold the valid events of ``events``, so that they needn't be derived again.
+    """
 
     spend: DataFrame
     events: DataFrame
     reported: DataFrame
     finance: DataFrame
     plan: DataFrame | None = None
+    valid: DataFrame | None = None
 
     def by_table(self) -> dict[str, DataFrame]:
         return {

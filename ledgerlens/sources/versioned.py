@@ -1,6 +1,6 @@
 """Versioned result tables in a shared folder.
 
-A run writes each of its tables under ``<root>/<name>/run_id=<id>`` and, once every
+A run writes its tables into a new folder, ``<root>/run_id=<id>/<name>``, and, once every
 table is written, a one-row commit marker under ``<root>/_runs/run_id=<id>``. Readers
 take the newest committed run, so a rerun replaces what readers see, a failed run
 (no marker) never becomes visible, and nothing is ever deleted or appended to: each
@@ -36,7 +36,7 @@ def new_run_id() -> str:
 
 
 def version_path(root: str, name: str, run_id: str) -> str:
-    return f"{root}/{name}/run_id={run_id}"
+    return f"{root}/run_id={run_id}/{name}"
 
 
 def write_version(df: DataFrame, root: str, name: str, run_id: str, fmt: str = "parquet") -> str:

@@ -10,7 +10,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("ad_spend", "funnel_events", "reported_revenue", "finance_invoices", "budget_plan")
+TABLES = ("ad_spend", "funnel_events", "reported_revenue", "finance_invoices", "signup_events", "budget_plan")
 
 
 def data_root() -> str:

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from ledgerlens.plans import runs
-from ledgerlens.sources import MissingColumnError, read_table, valid_events
+from ledgerlens.sources import MissingColumnError, parse_temporal, read_table, stored_events, valid_events
 
 
 def _write(path: str, text: str) -> None:
@@ -28,8 +28,8 @@ def test_older_layout_is_renamed_and_optional_columns_are_null(spark, scratch):
     assert len(rows) == 2 and {r.event_type for r in rows} == {"click"}
     r = read_table(spark, scratch, "reported_revenue", fmt="csv").first()
     assert r.txn_id is None and str(r.reported_revenue) == "350.00"
-    good, bad = runs.parse_temporal(e, "funnel_events")
-    assert good is None and [b.raw_value for b in bad.collect()] == ["20_01_15"]
+    good, rejected = parse_temporal(e, "event_time")
+    assert good.count() == 2 and [b.raw_value for b in rejected.collect()] == ["20_01_15"]
 
 
 def test_missing_required_column_fails(spark, scratch):
@@ -48,3 +48,32 @@ def test_ledger_load_requires_every_declared_column(spark, data_root, scratch):
                    f"TO '{scratch}/funnel_events.parquet' (FORMAT parquet)")
     with pytest.raises(MissingColumnError):
         runs.ledger_load(spark, scratch, os.path.join(scratch, "out"))
+
+
+def test_every_row_has_a_usable_date_or_is_rejected_whole(spark, scratch):
+    texts = ["2024-01-02", "2024-01-02 03:04:05", "2024-02-30", " 2024-01-02", "2024-01-02 ", "2024-01-02\n", "24_01_15", "", None, "2024-01-02 25:00:00"]
+    df = spark.createDataFrame([(i, t, "kept") for i, t in enumerate(texts)], "id int, day string, row_time string")
+    good, rejected = parse_temporal(df.withColumnRenamed("row_time", "note"), "day")
+    assert {(r["id"], str(r["row_time"]), str(r["row_date"])) for r in good.collect()} == {
+        (0, "2024-01-02 00:00:00", "2024-01-02"), (1, "2024-01-02 03:04:05", "2024-01-02")}
+    bad = {r["row"]["id"]: (r["raw_value"], r["reason"], r["row"]["note"]) for r in rejected.collect()}
+    assert bad == {i: (t, "unparseable" if t else "missing", "kept") for i, t in enumerate(texts) if i > 1}
+
+
+def test_text_in_place_of_a_date_is_not_lost(spark, scratch):
+    _write(os.path.join(scratch, "ad_spend.csv"), "date,channel,campaign_id,spend,spend_currency\n2024-01-02,Search,S,1,USD\nsoon,Search,S,2,USD\n")
+    stored = read_table(spark, scratch, "ad_spend", fmt="csv", raw_dates=True)
+    assert [(r["raw_value"], str(r["row"]["spend"])) for r in parse_temporal(stored, "date").rejected.collect()] == [("soon", "2.00")]
+
+
+def test_events_are_stored_once_until_the_feed_changes(spark, data_root, scratch):
+    source = spark.read.parquet(os.path.join(data_root, "sf0.001", "funnel_events.parquet"))
+    source.write.parquet(f"{scratch}/funnel_events.parquet")
+    first = stored_events(spark, scratch)
+    assert sorted(map(str, first.select("event_id", "event_ts", "user_id").collect())) == sorted(
+        f"Row(event_id={r.event_id!r}, event_ts={r.ts!r}, user_id={r.user_id!r})" for r in valid_events(source, keep=("ts", "user_id")).collect())
+    assert stored_events(spark, scratch).inputFiles() == first.inputFiles()
+    days = first.where("event_date = DATE'2024-02-03'")
+    assert "PartitionFilters: [isnotnull(event_date" in days._jdf.queryExecution().toString()
+    source.limit(5).write.mode("append").parquet(f"{scratch}/funnel_events.parquet")
+    assert stored_events(spark, scratch).inputFiles() != first.inputFiles()
