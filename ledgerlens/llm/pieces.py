@@ -5,25 +5,30 @@ piece is exploded and joined to the piece table; what matches are the edges of t
 word's lattice. Its edges, grouped by word, are folded into the path with the fewest
 pieces and among those the best total score. (Scores of a byte-pair model are merge
 ranks, not log probabilities, so their sum alone would favour many common short pieces.)
-Each different word is encoded once, however often it occurs. Common words take their ids from
-a broadcast table, so only occurrences of rare words are shuffled to meet theirs.
+Each different word is encoded once, however often it occurs. The most common words take their
+ids from a bounded table that every task holds; only the rare ones are shuffled to meet theirs.
 """
 
 from __future__ import annotations
 
 import os
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.expressions import let
-from ledgerlens.llm.storage import checkpointed
+from ledgerlens.llm.storage import stored
 
 SPACE = "▁"
 LONG_WORD = 64
 PIECE_COST = 1e6
-# A word is common if it makes up this share of all words or more, so there are at most 2**18.
-COMMON_SHARE = 2.0**-18
+# So many of the most common words are looked up where the texts lie. The others cost a shuffle, not a result.
+COMMON_WORDS = 1 << 18
+# A word's lattice is far larger than the word, so a task takes about this many.
+TASK_WORDS = 1 << 14
 
 
 def default_model() -> str:
@@ -94,22 +99,61 @@ def encode_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
     return lattice.select("word", best_path(F.col("edges")).alias("ids"))
 
 
-def encode(documents: DataFrame, pieces: DataFrame) -> DataFrame:
-    """``doc_id`` and the piece ``ids`` of every document's whole text, in order.
+def looked_up(documents: DataFrame, common: DataFrame, *keep: str) -> DataFrame:
+    """``doc_id``, ``keep``, the ``ids`` of each text and its ``rare`` words, those that ``common`` lacks.
+
+    A rare word leaves a hole in the ids: -1 for the first of a text, -2 for the second and so on.
+    ``common`` has at most ``COMMON_WORDS`` rows and travels to every task.
+    """
+    known = common.toArrow()
+    spelled = known["ids"].combine_chunks()
+    words = known["word"].combine_chunks()
+    # One more entry at the end, of one id, stands for every rare word.
+    flat = np.append(spelled.flatten().to_numpy(zero_copy_only=False), 0).astype(np.int32)
+    sizes = np.append(pc.list_value_length(spelled).to_numpy(zero_copy_only=False), 1).astype(np.int64)
+    starts = np.cumsum(sizes) - sizes
+
+    def encoded(batches):
+        for batch in batches:
+            lists = batch.column("words")
+            found = lists.flatten()
+            which = pc.index_in(found, value_set=words).fill_null(len(words)).to_numpy(zero_copy_only=False)
+            borders = np.append(0, np.cumsum(pc.list_value_length(lists).to_numpy(zero_copy_only=False))).astype(np.int64)
+            size = sizes[which]
+            ends = np.append(0, np.cumsum(size))
+            ids = flat[np.repeat(starts[which] - ends[:-1], size) + np.arange(ends[-1])]
+            rare = np.flatnonzero(which == len(words))
+            holes = np.searchsorted(rare, borders)
+            ids[ends[rare]] = np.repeat(holes[:-1], np.diff(holes)) - np.arange(len(rare)) - 1
+            listed = lambda values, at: pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), values)
+            columns = [batch.column(name) for name in ("doc_id", *keep)]
+            columns += [listed(pa.array(ids), ends[borders]), listed(found.take(pa.array(rare)), holes)]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", *keep, "ids", "rare"])
+
+    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.select("doc_id", *keep).schema)
+    return documents.select("doc_id", *keep, words_of(F.col("text")).alias("words")).mapInArrow(encoded, f"{kept}, ids array<int>, rare array<string>")
+
+
+def encode(documents: DataFrame, pieces: DataFrame, *keep: str) -> DataFrame:
+    """``doc_id``, the columns ``keep`` and the piece ``ids`` of every document's whole text, in order.
 
     A null text has null ids and an empty one the ids of the space in front. Ids must be
     distinct. Other columns are ignored.
     """
-    words = documents.where("text IS NOT NULL").select("doc_id", F.posexplode(words_of(F.col("text"))).alias("at", "word"))
-    counted = checkpointed(words.groupBy("word").agg(F.count("*").alias("n")))
-    fewest = (counted.agg(F.sum("n")).first()[0] or 0) * COMMON_SHARE
-    common, rare = (encode_words(counted.where(which).select("word"), pieces) for which in (F.col("n") >= fewest, F.col("n") < fewest))
-    met = words.join(F.broadcast(common), "word", "left")
-    ids = met.where("ids IS NOT NULL").unionByName(met.where("ids IS NULL").drop("ids").join(rare, "word"))
-    ids = ids.select("doc_id", F.struct("at", "ids").alias("part"))
-    whole = ids.groupBy("doc_id").agg(F.flatten(F.transform(F.array_sort(F.collect_list("part")), lambda p: p["ids"])).alias("ids"))
-    silent = documents.where("text IS NULL").select("doc_id", F.lit(None).cast("array<int>").alias("ids"))
-    return whole.union(silent)
+    texts = documents.where("text IS NOT NULL")
+    counted = stored(texts.select(F.explode(words_of(F.col("text"))).alias("word")).groupBy("word").agg(F.count("*").alias("n")))
+    most = counted.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).select("word")
+    common = stored(encode_words(most.repartition(COMMON_WORDS // TASK_WORDS + 1, "word"), pieces))
+    found = looked_up(texts, common, *keep)
+
+    rare_words = counted.select("word").join(F.broadcast(common.select("word")), "word", "left_anti")
+    others = encode_words(rare_words.repartition(counted.count() // TASK_WORDS + 1, "word"), pieces)
+    rare = found.select("doc_id", F.posexplode("rare").alias("nth", "word")).join(others.withColumnRenamed("ids", "spelled"), "word")
+    filling = rare.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("nth", "spelled")))["spelled"].alias("filling"))
+    filled = F.flatten(F.transform("ids", lambda i: F.when(i < 0, F.get("filling", -i - 1)).otherwise(F.array(i))))
+    whole = found.drop("rare").join(filling, "doc_id", "left").select(
+        "doc_id", *keep, F.when(F.col("filling").isNull(), F.col("ids")).otherwise(filled).alias("ids"))
+    return whole.unionByName(documents.where("text IS NULL").select("doc_id", *keep, F.lit(None).cast("array<int>").alias("ids")))
 
 
 def decode(encoded: DataFrame, pieces: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm import archives, contamination, fingerprints, hosts, jaccard, language, personal, pieces, quality, tokens, toxicity
 from ledgerlens.llm.labelled import labelled_sample, remainder
-from ledgerlens.llm.storage import checkpointed, shared_folder
+from ledgerlens.llm.storage import shared_folder
 
 CONTEXT_TOKENS = 4096
 QUALITY_SAMPLE = 2000
@@ -109,12 +109,10 @@ def page_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Piece ids of every document, and whether they decode to its text."""
-    documents = table(spark, data_dir, "documents").select("doc_id", "text")
+    documents = table(spark, data_dir, "documents").withColumn("original", F.xxhash64("text"))
     model = pieces.piece_table(spark, pieces.default_model())
-    encoded = checkpointed(pieces.encode(documents, model))
-    decoded = pieces.decode(encoded, model).select("doc_id", "ids", F.xxhash64("text").alias("decoded"))
-    original = documents.select("doc_id", F.xxhash64("text").alias("original"))
-    return decoded.join(original, "doc_id").select("doc_id", "ids", (F.col("decoded") == F.col("original")).alias("round_trip"))
+    decoded = pieces.decode(pieces.encode(documents, model, "original"), model)
+    return decoded.select("doc_id", "ids", F.when(F.col("ids").isNotNull(), F.xxhash64("text") == F.col("original")).alias("round_trip"))
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:

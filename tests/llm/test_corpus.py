@@ -170,9 +170,9 @@ def test_loser_tree_merges_any_number_of_runs():
         assert list(archives.merge(runs)) == sorted(itertools.chain(*runs))
 
 
-@pytest.mark.parametrize("share", [pieces.COMMON_SHARE, 0.2])
-def test_pieces_decode_to_the_text(spark, monkeypatch, share):
-    monkeypatch.setattr(pieces, "COMMON_SHARE", share)
+@pytest.mark.parametrize("common", [pieces.COMMON_WORDS, 3, 0])
+def test_pieces_decode_to_the_text(spark, monkeypatch, common):
+    monkeypatch.setattr(pieces, "COMMON_WORDS", common)
     table = pieces.piece_table(spark, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     texts = ["Hello  world", "", None, "naïve 漢字 \U0001f600\n\tx", "a" * 300, " lead and trail "]
     encoded = pieces.encode(documents(spark, texts, True), table)
