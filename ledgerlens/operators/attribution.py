@@ -15,7 +15,7 @@ check so the event side is never shuffled on the low-cardinality date key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions import (
@@ -221,6 +221,12 @@ def tag_key(col: str = "channel"):
     return F.lower(strip_blanks(col))
 
 
+def moment() -> Column:
+    """One number that orders valid events by time, then id. It is cheap to take the least and greatest of."""
+    micros = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', ts)").cast("decimal(18,0)")
+    return (micros * F.lit("1" + "0" * 19).cast("decimal(20,0)") + F.col("event_id")).cast("decimal(38,0)")
+
+
 def cac_direct(
     spend: DataFrame,
     events: DataFrame,
@@ -269,10 +275,7 @@ def touch_attribution(
     """
     totals = spend_rows(spend).groupBy(by).agg(F.sum(F.coalesce("spend", F.lit(0))).cast(MONEY).alias("spend"))
     ev = valid_events(events, keep=("ts", "user_id", "event_type", "channel")).where(F.col("user_id").isNotNull())
-    # One number orders events by time, then id, and is cheap to take the least and greatest of.
-    micros = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', ts)").cast("decimal(18,0)")
-    moment = micros * F.lit("1" + "0" * 19).cast("decimal(20,0)") + F.col("event_id")
-    timed = ev.select("user_id", "event_type", tag_key("channel").alias("_tag"), moment.cast("decimal(38,0)").alias("at"))
+    timed = ev.select("user_id", "event_type", tag_key("channel").alias("_tag"), moment().alias("at"))
     converted = timed.where(F.col("event_type") == funnel.conversion).groupBy("user_id").agg(F.min("at").alias("converted_at"))
     tagged = timed.join(sized_broadcast(channel_lookup(spend_rows(spend), by)), "_tag").select("user_id", by, "at")
 
@@ -344,6 +347,7 @@ __all__ = [
     "channel_lookup",
     "converters",
     "date_spine",
+    "moment",
     "spend_trend",
     "tag_key",
     "touch_attribution",

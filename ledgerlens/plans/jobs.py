@@ -13,7 +13,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens import streaming
-from ledgerlens.operators import anomalies, attribution, audits, funnel, orders, profile, quality, reconcile, roas, scorecard
+from ledgerlens.operators import anomalies, attribution, audits, closing, funnel, journeys, orders, profile, quality, reconcile, roas, scorecard
 from ledgerlens.plans import runs
 from ledgerlens.sources import Ledgers, load_ledgers, read_table, signup_steps, stored_events
 from ledgerlens.sources.versioned import shared_root
@@ -512,6 +512,28 @@ def gap_by_cause(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.gap_by_cause(r, f)
 
 
+def site_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    e, s = _tables(spark, data_dir, "funnel_events", "ad_spend")
+    return journeys.site_visits(e, s)
+
+
+def channel_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    (s,) = _tables(spark, data_dir, "ad_spend")
+    return journeys.channel_removal(s, stored_events(spark, data_dir))
+
+
+def daily_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Closes every day anew, since stored ledgers may have changed; ``runs.close_books`` can also go on from the last close."""
+    r, f = _tables(spark, data_dir, "reported_revenue", "finance_invoices")
+    return runs.close_books(spark, r, f, _root(spark, "daily_close", data_dir), anew=True)
+
+
+def campaign_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The master table as stored; a rerun replaces it."""
+    ledger = closing.campaign_ledger(*_tables(spark, data_dir, "ad_spend", "reported_revenue", "finance_invoices"))
+    return runs.kept(spark, {"campaign_ledger": ledger}, _root(spark, "campaign_ledger", data_dir))["campaign_ledger"]
+
+
 def currency_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     (s,) = _tables(spark, data_dir, "ad_spend")
     return quality.currency_consistency(s)

@@ -21,6 +21,7 @@ from ledgerlens.model import DATE_COLUMN, LEDGER_TABLES, STANDARD_FUNNEL
 from ledgerlens.operators import (
     anomalies,
     attribution,
+    closing,
     funnel,
     profile,
     quality,
@@ -29,7 +30,7 @@ from ledgerlens.operators import (
     scorecard,
 )
 from ledgerlens.sources import Ledgers, canonical_events, dates, read_table
-from ledgerlens.sources.versioned import commit, new_run_id, read_version, write_version
+from ledgerlens.sources.versioned import commit, current_run, new_run_id, read_version, write_version
 
 
 def _counts(spark: SparkSession, root: str, run_id: str, names: list[str], label: str, fmt: str = "parquet") -> DataFrame:
@@ -68,6 +69,24 @@ def kept(spark: SparkSession, results: dict[str, DataFrame], out_root: str) -> d
     return {name: read_version(spark, out_root, name, run_id) for name in results}
 
 
+def close_books(spark: SparkSession, reported: DataFrame, finance: DataFrame, out_root: str, anew: bool = False) -> DataFrame:
+    """Close every day up to the last report date, and return all closes.
+
+    Keeps ``closes`` and ``open_claims``, the whole reported rows still open with their age. A later
+    run goes on from there and uses only what was reported since the last close, unless it starts ``anew``.
+    """
+    earlier = None if anew else current_run(spark, out_root)
+    if earlier is None:
+        return kept(spark, {"closes": closing.daily_close(reported, finance), "open_claims": closing.open_claims(reported, finance)}, out_root)["closes"]
+    closed = read_version(spark, out_root, "closes", earlier)
+    since = reported.where(F.col("report_date") > F.lit(closed.agg(F.max("close_date")).first()[0]))
+    if since.isEmpty():
+        return closed
+    claims = read_version(spark, out_root, "open_claims", earlier).drop("age").unionByName(since)
+    results = {"closes": closed.unionByName(closing.daily_close(claims, finance, closed)), "open_claims": closing.open_claims(claims, finance)}
+    return kept(spark, results, out_root)["closes"]
+
+
 # Ledger load --------------------------------------------------------------------------
 
 
