@@ -11,6 +11,7 @@ merges its runs with a loser tree, so the ranges in order form one capture histo
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Iterable, Iterator
 
@@ -25,7 +26,9 @@ from ledgerlens.llm.storage import checkpointed, shared_folder
 END = "\r\n\r\n"
 LEAST_REVISIT_BYTES = 1000
 RANGE_ROWS = 100_000
-ENTRY = "url_key string, captured_at string, page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
+ENTRY = "url_key string, captured_at string, page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, file string, record long"
+#: What a revisit record states about itself: its payload has the same digest as that of the record it refers to.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def url_key(url: Column) -> Column:
@@ -60,7 +63,7 @@ def write_archives(pages: DataFrame, folder: str) -> None:
         F.lit("WARC/1.1\r\nWARC-Type: "), F.when(revisit, "revisit").otherwise("response"),
         F.lit("\r\nWARC-Record-ID: <urn:page:"), "page_id", F.lit(">\r\nWARC-Target-URI: "), "url",
         F.lit("\r\nWARC-Date: "), "captured_at", F.lit("\r\nWARC-Payload-Digest: sha1:"), "payload_digest",
-        F.when(revisit, F.concat(F.lit("\r\nWARC-Refers-To: <urn:page:"), "refers_to", F.lit(">"))).otherwise(""),
+        F.when(revisit, F.concat(F.lit(f"\r\nWARC-Profile: {SAME_PAYLOAD}\r\nWARC-Refers-To: <urn:page:"), "refers_to", F.lit(">"))).otherwise(""),
         F.lit("\r\nContent-Type: application/http;msgtype=response\r\nContent-Length: "),
         F.length(http) + F.when(revisit, 0).otherwise(F.col("payload_bytes")), F.lit(END),
         http, F.when(revisit, "").otherwise(F.col("payload")),
@@ -95,19 +98,34 @@ def records(parts: Iterable[bytes]) -> Iterator[tuple[dict[str, str], bytes]]:
 
 
 def read_archives(spark, folder: str) -> DataFrame:
-    """Every record's index entry and ``payload`` (null for a revisit), from the files in ``folder``."""
+    """Every record's index entry and ``payload`` (null for a revisit), from the file or folder ``folder``.
+
+    ``file`` and ``record``, a record's place in its file from 0, find it again: see ``fetch``.
+    A payload that doesn't have the size and digest stated in its record raises a ValueError.
+    """
 
     def parse(batches):
-        parts = (value.encode() for batch in batches for value in batch["value"])
-        rows, size = [], 0
-        for headers, block in records(parts):
+        rows, size, file, record = [], 0, None, -1
+
+        def parts():
+            nonlocal file, record
+            for batch in batches:
+                for value, path in zip(batch["value"], batch["file"], strict=True):
+                    if path != file:
+                        file, record = path, -1
+                    yield value.encode()
+
+        for headers, block in records(parts()):
+            record += 1
             http, _, payload = block.partition(END.encode())
             page = lambda name: int(headers[name].removeprefix("<urn:page:").rstrip(">"))
             stored = headers["WARC-Type"] == "response"
+            length, digest = int(http.rsplit(b": ", 1)[1]), headers["WARC-Payload-Digest"].removeprefix("sha1:")
+            if stored and (len(payload), hashlib.sha1(payload).hexdigest()) != (length, digest):
+                raise ValueError(f"record {record} of {file} is damaged")
             rows.append((
-                headers["WARC-Target-URI"], headers["WARC-Date"], page("WARC-Record-ID"), int(http.rsplit(b": ", 1)[1]),
-                headers["WARC-Payload-Digest"].removeprefix("sha1:"), headers["WARC-Type"],
-                None if stored else page("WARC-Refers-To"), payload.decode() if stored else None,
+                headers["WARC-Target-URI"], headers["WARC-Date"], page("WARC-Record-ID"), length, digest, headers["WARC-Type"],
+                None if stored else page("WARC-Refers-To"), file, record, payload.decode() if stored else None,
             ))
             size += len(block)
             if size > 1 << 24:
@@ -118,10 +136,15 @@ def read_archives(spark, folder: str) -> DataFrame:
 
     names = ["url", *(c.split()[0] for c in ENTRY.split(", ")[1:]), "payload"]
     frame = lambda rows: pd.DataFrame(rows, columns=names).astype({"refers_to": "Int64"})
-    lines = spark.read.option("lineSep", END).text(folder)
+    lines = spark.read.option("lineSep", END).text(folder).select("value", F.col("_metadata.file_path").alias("file"))
     return lines.mapInPandas(parse, ENTRY.replace("url_key", "url") + ", payload string")
 
 
+def fetch(spark, file: str, record: int) -> DataFrame:
+    """The one record at a place given by the index, read from its file alone."""
+    return read_archives(spark, file).where(F.col("record") == record)
+
+
 def merge(runs: list[list[tuple]]) -> Iterator[tuple]:
     """Merge sorted runs with a loser tree: each row out costs one comparison per level.
 
@@ -161,7 +184,7 @@ def capture_index(entries: DataFrame) -> DataFrame:
         sorted_runs = [list(r[order].astype(object).itertuples(index=False, name=None)) for _, r in rows.groupby("run")]
         keyed = [[(r[:3], r) for r in run] for run in sorted_runs]
         out = pd.DataFrame([r for _, r in merge(keyed)], columns=order)
-        yield out.astype({"page_id": "int64", "payload_bytes": "int64", "refers_to": "Int64"})
+        yield out.astype({"page_id": "int64", "payload_bytes": "int64", "refers_to": "Int64", "record": "int64"})
 
     ranges = max(1, -(-runs.count() // RANGE_ROWS))
     dealt = runs.repartitionByRange(ranges, *order[:3]).sortWithinPartitions("run", "place")

@@ -160,6 +160,11 @@ def test_archives_keep_every_payload_and_merge_in_order(spark, scratch):
     assert [r["url_key"] for r in index] == sorted(r["url_key"] for r in index) and len(index) == len(html)
     by = {r["page_id"]: r for r in index}
     assert (by[0]["record_type"], by[0]["refers_to"], by[2]["record_type"]) == ("revisit", 2, "response")
+    for r in index:
+        found = archives.fetch(spark, r["file"], r["record"]).collect()
+        assert [(f["page_id"], f["payload"]) for f in found] == [(r["page_id"], read[r["page_id"]])]
+    headers = spark.read.option("lineSep", archives.END).text(f"{scratch}/warc").where("value LIKE '%WARC-Type: revisit%'").first()[0]
+    assert f"WARC-Profile: {archives.SAME_PAYLOAD}" in headers
     assert by[0]["payload_digest"] == hashlib.sha1(long.encode()).hexdigest() and by[0]["payload_bytes"] == len(long.encode())
 
 
