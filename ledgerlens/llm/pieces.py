@@ -58,20 +58,30 @@ def words_of(text: Column) -> Column:
 
 
 def best_path(edges: Column) -> Column:
-    """Pieces along the best path. ``edges`` (``end``, ``start``, ``score``, ``ids``) reach every
-    position; in order of their ends, each extends the best path to its start."""
-    path = lambda score, ids: F.struct(score.alias("score"), ids.alias("ids"))
+    """Pieces along the best path. ``edges`` (``end``, ``size``, ``score``, ``ids``) reach every position.
 
-    def extend(paths: Column, edge: Column) -> Column:
-        longer = let(F.get(paths, edge["start"]), lambda p: path(p["score"] + edge["score"], F.concat(p["ids"], edge["ids"])))
-        last = F.element_at(paths, -1)
-        return F.when(edge["end"] == F.size(paths), F.array_append(paths, longer)).when(
-            F.get(paths, edge["start"])["score"] + edge["score"] > last["score"],
-            F.array_append(F.slice(paths, 1, F.size(paths) - 1), longer),
-        ).otherwise(paths)
+    One pass in order of their ends finds the best score of each position. A second one goes back from
+    the word's end along edges that have that score, of equal ones the longest. The first pass carries
+    nothing but numbers, since Spark copies what a fold carries at every step.
+    """
+
+    def extend(scores: Column, edge: Column) -> Column:
+        longer = F.get(scores, edge["end"] - edge["size"]) + edge["score"]
+        return F.when(edge["end"] == F.size(scores), F.array_append(scores, longer)).when(
+            longer > F.element_at(scores, -1), F.array_append(F.slice(scores, 1, F.size(scores) - 1), longer)
+        ).otherwise(scores)
+
+    def back(ordered: Column, scores: Column) -> Column:
+        def step(path: Column, edge: Column) -> Column:
+            start = edge["end"] - edge["size"]
+            taken = (edge["end"] == path["at"]) & (F.get(scores, start) + edge["score"] == F.get(scores, edge["end"]))
+            return F.when(taken, F.struct(start.alias("at"), F.concat(edge["ids"], path["ids"]).alias("ids"))).otherwise(path)
+
+        end = F.struct((F.size(scores) - 1).alias("at"), F.array().cast("array<int>").alias("ids"))
+        return F.aggregate(F.reverse(ordered), end, step, lambda path: path["ids"])
 
-    start = F.array(path(F.lit(0.0), F.array().cast("array<int>")))
-    return F.aggregate(F.array_sort(edges), start, extend, lambda paths: F.element_at(paths, -1)["ids"])
+    return let(F.array_sort(edges), lambda ordered: let(
+        F.aggregate(ordered, F.array(F.lit(0.0)), extend), lambda scores: back(ordered, scores)))
 
 
 def encode_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
@@ -88,7 +98,7 @@ def encode_words(words: DataFrame, pieces: DataFrame) -> DataFrame:
     places = words.distinct().select("word", F.explode(F.sequence(F.lit(1), F.length("word"))).alias("from"))
     spans = places.select("word", "from", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), F.length("word") - F.col("from") + 1))).alias("size"))
     edge = F.struct(
-        (F.col("from") + F.col("size") - 1).alias("end"), (F.col("from") - 1).alias("start"),
+        (F.col("from") + F.col("size") - 1).alias("end"), "size",
         F.coalesce("score", F.lit(-1e3 * PIECE_COST)).alias("score"), F.when(F.col("id").isNull(), spelled).otherwise(F.array("id")).alias("ids"),
     )
     lattice = (
