@@ -1,116 +1,190 @@
 """Document fingerprints that tell how many paragraphs two versions differ in.
 
-A fingerprint is an invertible Bloom lookup table of a text's distinct paragraph
-digests: each digest is added to one cell in each of three tables. Subtracting two
-fingerprints cancels what the versions share. Cells that hold a single digest are then
-peeled off until nothing is left, which recovers the digests that differ. If peeling
-gets stuck, it is retried with larger tables.
-
-Digests are first dealt by hash into strata of a few each, so the work grows in
-proportion to the length of a text. A paragraph is a line or, in a line of several
-sentences, each of them.
+A fingerprint is an invertible Bloom lookup table of a text's distinct paragraph digests: each
+digest is added to one cell in each of three tables. Subtracting two fingerprints cancels what the
+versions share. Cells that hold a single digest are then peeled off until nothing is left, which
+recovers the digests that differ.
+
+The size of a table is a power of two, the smallest from which a text's own digests can be
+recovered. Tables of different sizes fold onto each other. Where peeling gets stuck, because two
+texts differ in more than their tables hold, both are laid out again in larger tables. So any two
+stored fingerprints can be compared, whatever the lengths of their texts.
+
+Spark cuts and hashes the paragraphs. The tables are filled and peeled with numpy, those of many
+texts at once. A paragraph is a line or, in a line of several sentences, each of them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.expressions import let
+from ledgerlens.llm.arrays import mix
+from ledgerlens.llm.storage import stored
 
-SHIFTS = (24, 37, 50)
-SIZES = (8, 16, 32)
-STRATUM = 12
-ROUNDS = 8
-NEIGHBOURS = 256
-CHECK = (1 << 24) - 1
 PARAGRAPH_ENDS = r"[\r\n]+|(?<=[.!?…؟۔।॥])\s+|(?<=[。！？])\s*"
-
-
-def checked(digest: Column) -> Column:
-    """A digest whose low 24 bits are a check of the others, so a cell's XOR shows if it is a single one."""
-    body = digest.bitwiseAND(F.lit(~CHECK))
-    return body.bitwiseOR(F.xxhash64(body).bitwiseAND(F.lit(CHECK)))
+TABLES = 3
+SMALLEST = 4
+CHECK = np.uint64((1 << 20) - 1)
+ROUNDS = 100
+# Texts are worked on in groups of about so many digests, to bound memory.
+GROUP_DIGESTS = 1 << 17
 
 
 def digests(text: Column) -> Column:
-    """Distinct checked digests of the paragraphs of a text; an empty text has none."""
-    parts = F.array_remove(F.split(text, PARAGRAPH_ENDS), "")
-    return F.array_distinct(F.transform(parts, lambda p: checked(F.xxhash64(p))))
-
-
-def sketch(keys: Column, size: int) -> Column:
-    """The cells of the three tables, ``size`` each, in one array: the XOR of the digests in each."""
-    places = F.array(*(F.lit(i).cast("long") for i in range(size)))
-
-    def table(shift: int) -> Column:
-        held = lambda i: F.filter(keys, lambda k: F.shiftright(k, shift).bitwiseAND(F.lit(size - 1).cast("long")) == i)
-        return F.transform(places, lambda i: F.aggregate(held(i), F.lit(0).cast("long"), lambda a, k: a.bitwiseXOR(k)))
-
-    return F.concat(*(table(shift) for shift in SHIFTS))
-
-
-def subtract(left: Column, right: Column) -> Column:
-    return F.zip_with(left, right, lambda a, b: a.bitwiseXOR(b))
-
-
-def peeled(difference: Column, size: int) -> Column:
-    """How many digests a difference of two sketches holds; null if peeling gets stuck."""
-    single = lambda c: (c != 0) & (checked(c) == c)
-
-    def peel(state: Column, _: Column) -> Column:
-        pure = F.array_distinct(F.filter(state["cells"], single))
-        return F.when(state["stuck"], state).otherwise(let(pure, lambda p: F.when(
-            F.size(p) == 0, F.struct(state["cells"].alias("cells"), state["found"].alias("found"), F.lit(True).alias("stuck"))
-        ).otherwise(F.struct(
-            subtract(state["cells"], sketch(p, size)).alias("cells"), (state["found"] + F.size(p)).alias("found"), F.lit(False).alias("stuck")
-        ))))
-
-    start = F.struct(difference.alias("cells"), F.lit(0).alias("found"), F.lit(False).alias("stuck"))
-    rounds = F.array(*(F.lit(i) for i in range(ROUNDS)))
-    return F.aggregate(rounds, start, peel, lambda s: F.when(F.forall(s["cells"], lambda c: c == 0), s["found"]))
-
-
-def likeness(left: Column, right: Column) -> Column:
-    """Share (0 to 1) of two digest lists that is common to both; 1 if both are empty."""
-
-    def differing(a: Column, b: Column) -> Column:
-        tries = [peeled(subtract(sketch(a, size), sketch(b, size)), size) for size in SIZES]
-        exact = F.size(F.array_except(a, b)) + F.size(F.array_except(b, a))
-        return F.coalesce(*tries, exact)
-
-    def count(total: Column) -> Column:
-        strata = F.ceil(total / STRATUM)
-        return let(strata, lambda n: F.aggregate(F.sequence(F.lit(0).cast("long"), n - 1), F.lit(0), lambda found, j: found + let(
-            F.struct(*(F.filter(keys, lambda d: F.pmod(F.shiftright(d, 27), n) == j).alias(name) for name, keys in (("a", left), ("b", right)))),
-            lambda s: differing(s["a"], s["b"]),
-        )))
-
-    return let(F.size(left) + F.size(right), lambda total: F.when(total == 0, 1.0).otherwise((total - count(total)) / total))
-
-
-def fingerprint(keys: Column) -> Column:
-    """The smallest sketch as text: the cells in hexadecimal."""
-    return F.array_join(F.transform(sketch(keys, SIZES[0]), lambda c: F.hex(c)), ".")
+    """Distinct hashes of the paragraphs of a text; an empty text has none."""
+    return F.array_distinct(F.transform(F.array_remove(F.split(text, PARAGRAPH_ENDS), ""), lambda p: F.xxhash64(p)))
+
+
+def checked(keys: np.ndarray) -> np.ndarray:
+    """Digests whose low bits are a check of the others, so a cell's XOR shows if it is a single one."""
+    body = keys & ~CHECK
+    return body | (mix(body) & CHECK)
+
+
+@dataclass
+class Keys:
+    """Digests of several texts: each digest and the number of its text."""
+
+    owner: np.ndarray
+    key: np.ndarray
+
+    def of(self, chosen: np.ndarray) -> Keys:
+        """Those of the texts that ``chosen`` marks."""
+        kept = chosen[self.owner]
+        return Keys(self.owner[kept], self.key[kept])
+
+    def __add__(self, other: Keys) -> Keys:
+        return Keys(np.concatenate([self.owner, other.owner]), np.concatenate([self.key, other.key]))
+
+
+@dataclass
+class Sketches:
+    """The cells of several texts in one array. Each text has ``TABLES`` tables of its own ``size``."""
+
+    size: np.ndarray
+    cells: np.ndarray
+
+    @property
+    def start(self) -> np.ndarray:
+        return np.concatenate([[0], np.cumsum(self.size * TABLES)])
+
+    def toggle(self, keys: Keys) -> None:
+        """Add digests to their cells, or remove them again."""
+        size, start = self.size[keys.owner], self.start[keys.owner]
+        for table in range(TABLES):
+            place = mix(keys.key + np.uint64(table)) & (size - 1).astype(np.uint64)
+            np.bitwise_xor.at(self.cells, start + table * size + place.astype(np.int64), keys.key)
+
+    def folded(self, size: np.ndarray) -> Sketches:
+        """The same digests in tables of ``size``, at most the present one."""
+        small = empty(size)
+        owner = np.repeat(np.arange(len(size)), self.size * TABLES)
+        table, place = np.divmod(np.arange(len(self.cells)) - self.start[owner], self.size[owner])
+        np.bitwise_xor.at(small.cells, small.start[owner] + table * size[owner] + place % size[owner], self.cells)
+        return small
+
+    def peeled(self) -> tuple[Keys, np.ndarray]:
+        """The digests recovered, and for each text whether these are all."""
+        left = Sketches(self.size, self.cells.copy())
+        owner = np.repeat(np.arange(len(self.size)), self.size * TABLES)
+        found = Keys(owner[:0], self.cells[:0])
+        for _ in range(ROUNDS):
+            single = np.flatnonzero((left.cells != 0) & (checked(left.cells) == left.cells))
+            if not len(single):
+                break
+            pairs = np.unique(np.rec.fromarrays([owner[single], left.cells[single]], names="owner,key"))
+            pure = Keys(pairs["owner"], pairs["key"])
+            left.toggle(pure)
+            found += pure
+        stuck = np.bincount(owner[left.cells != 0], minlength=len(self.size)) > 0
+        return found, ~stuck
+
+    def written(self, text: int) -> str:
+        """The cells of one text in hexadecimal, 16 digits each."""
+        return self.cells[self.start[text] : self.start[text + 1]].astype(">u8").tobytes().hex()
+
+
+def empty(size: np.ndarray) -> Sketches:
+    return Sketches(size, np.zeros(int(size.sum()) * TABLES, np.uint64))
+
+
+def read(marks: list[str]) -> Sketches:
+    """The sketches that ``Sketches.written`` gave as text."""
+    size = np.array([len(mark) // (16 * TABLES) for mark in marks], np.int64)
+    return Sketches(size, np.frombuffer(bytes.fromhex("".join(marks)), ">u8").astype(np.uint64))
+
+
+def laid_out(keys: Keys, size: np.ndarray) -> tuple[Sketches, np.ndarray]:
+    """``keys`` in tables of at least ``size`` from which they can be recovered, and how many these are
+    for each text. A digest that occurs twice cancels itself. Tables that get stuck are doubled."""
+    size = size.copy()
+    while True:
+        sketches = empty(size)
+        sketches.toggle(keys)
+        found, whole = sketches.peeled()
+        if whole.all():
+            return sketches, np.bincount(found.owner, minlength=len(size))
+        size[~whole] *= 2
+
+
+def likeness(left: Sketches, right: Sketches) -> np.ndarray:
+    """Share (0 to 1) of the digests in each pair of fingerprints that is common to both; 1 if both are empty."""
+    (a, _), (b, _) = left.peeled(), right.peeled()
+    total = np.bincount(a.owner, minlength=len(left.size)) + np.bincount(b.owner, minlength=len(left.size))
+    size = np.minimum(left.size, right.size)
+    found, whole = Sketches(size, left.folded(size).cells ^ right.folded(size).cells).peeled()
+    differing = np.bincount(found.owner, minlength=len(size))
+    _, more = laid_out((a + b).of(~whole), np.where(whole, SMALLEST, 2 * size))
+    return np.where(total == 0, 1.0, (total - np.where(whole, differing, more)) / np.maximum(total, 1))
+
+
+def fingerprinted(lists: list[np.ndarray]) -> Sketches:
+    """The fingerprints of texts, given the digests of each."""
+    owner = np.repeat(np.arange(len(lists)), [len(keys) for keys in lists])
+    keys = checked(np.concatenate([np.zeros(0, np.int64), *lists]).astype(np.int64).view(np.uint64))
+    return laid_out(Keys(owner, keys), np.full(len(lists), SMALLEST))[0]
+
+
+def groups(sizes: np.ndarray) -> Iterator[slice]:
+    """Runs of texts of about ``GROUP_DIGESTS`` digests; a longer text forms a run of its own."""
+    run = np.cumsum(sizes) // GROUP_DIGESTS
+    bounds = np.flatnonzero(np.diff(run, prepend=-1, append=-1))
+    yield from (slice(a, b) for a, b in zip(bounds[:-1], bounds[1:]))
 
 
 def with_next_text(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``text`` and ``next_text``: that of the next smaller id, or for the smallest that of the largest.
+    """``doc_id``, ``text`` and ``next_text``: that of the next smaller id, or for the last that of the first.
 
-    Ids are dealt into ranges of ``NEIGHBOURS``, each ordered on its own. Only the largest
-    id of a range is looked up across ranges, so no task orders all documents.
+    A missing id comes after all others, and equal ids are ordered by their texts' hashes. Rows are
+    sorted across tasks, and only the first row of each task is looked up by another, so no task
+    orders all documents.
     """
-    ranged = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.floor(F.col("doc_id") / NEIGHBOURS).alias("range"))
-    heads = ranged.groupBy("range").agg(F.max(F.struct("doc_id", "text")).alias("head"))
-    order = Window.orderBy(F.desc("range"))
-    following = ranged.select("range").distinct().select(
-        "range", F.coalesce(F.lead("range").over(order), F.first("range").over(order)).alias("next_range")
-    )
-    heads = following.join(heads.select(F.col("range").alias("next_range"), F.col("head.text").alias("head_text")), "next_range")
-    inside = ranged.withColumn("next_text", F.lead("text").over(Window.partitionBy("range").orderBy(F.desc("doc_id"))))
-    return inside.join(heads.select("range", "head_text"), "range").select(
-        "doc_id", "text", F.coalesce("next_text", "head_text").alias("next_text")
-    )
+    order = [F.desc_nulls_last("doc_id"), F.desc("hash")]
+    hashed = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("hash", F.xxhash64("text"))
+    ranged = stored(hashed.repartitionByRange(*order).withColumn("task", F.spark_partition_id()))
+    heads = ranged.groupBy("task").agg(F.max(F.struct("doc_id", "hash", "text")).alias("head"))
+    tasks = Window.orderBy("task")
+    following = ranged.select("task").distinct().select(F.coalesce(F.lead("task").over(tasks), F.first("task").over(tasks)).alias("next"), "task")
+    heads = following.join(heads.select(F.col("task").alias("next"), F.col("head.text").alias("head_text")), "next")
+    inside = ranged.withColumn("next_text", F.lead("text").over(Window.partitionBy("task").orderBy(*order)))
+    return inside.join(heads.select("task", "head_text"), "task").select("doc_id", "text", F.coalesce("next_text", "head_text").alias("next_text"))
+
+
+def compared(own: pd.Series, edited: pd.Series, following: pd.Series) -> pd.DataFrame:
+    """Fingerprints of texts and their edited versions, and how alike each text's is to that of its
+    edited version and of the text after it, given the digests of all three."""
+    rows = []
+    for run in groups(own.map(len).to_numpy() + edited.map(len).to_numpy() + following.map(len).to_numpy()):
+        mine, new, after = (fingerprinted(list(column[run])) for column in (own, edited, following))
+        marks = ([sketches.written(i) for i in range(len(mine.size))] for sketches in (mine, new))
+        rows += zip(*marks, likeness(mine, new), likeness(mine, after))
+    return pd.DataFrame(rows, columns=["fingerprint", "edited_fingerprint", "near_edited", "near_next"])
 
 
 def fingerprint_versions(documents: DataFrame) -> DataFrame:
@@ -119,16 +193,12 @@ def fingerprint_versions(documents: DataFrame) -> DataFrame:
     The edited text has its last half replaced by the start of the next document, as given
     by ``with_next_text``. Returns ``doc_id``, ``n_chars``, ``edited_sha256``,
     ``fingerprint``, ``edited_fingerprint``, ``near_edited`` and ``near_next``. A null text
-    counts as empty; a single document is its own next one. Ids are whole numbers.
+    counts as empty; a single document is its own next one.
     """
+    marks = F.pandas_udf(compared, "fingerprint string, edited_fingerprint string, near_edited double, near_next double")
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_text", F.lit(1), half))
-    keys = with_next_text(documents).select(
+    return with_next_text(documents).select(
         "doc_id", F.length("text").cast("long").alias("n_chars"), F.sha2(edited, 256).alias("edited_sha256"),
-        F.struct(digests(F.col("text")).alias("own"), digests(edited).alias("edited"), digests(F.col("next_text")).alias("next")).alias("keys"),
-    )
-    marks = let(F.col("keys"), lambda k: F.struct(
-        fingerprint(k["own"]).alias("fingerprint"), fingerprint(k["edited"]).alias("edited_fingerprint"),
-        likeness(k["own"], k["edited"]).alias("near_edited"), likeness(k["own"], k["next"]).alias("near_next"),
-    ))
-    return keys.select("doc_id", "n_chars", "edited_sha256", marks.alias("marks")).select("doc_id", "n_chars", "edited_sha256", "marks.*")
+        marks(digests(F.col("text")), digests(edited), digests(F.col("next_text"))).alias("marks"),
+    ).select("doc_id", "n_chars", "edited_sha256", "marks.*")
