@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -59,6 +60,13 @@ class Keys:
         kept = chosen[self.owner]
         return Keys(self.owner[kept], self.key[kept])
 
+    def distinct(self) -> Keys:
+        order = np.lexsort((self.key, self.owner))
+        owner, key = self.owner[order], self.key[order]
+        new = np.ones(len(key), bool)
+        new[1:] = (key[1:] != key[:-1]) | (owner[1:] != owner[:-1])
+        return Keys(owner[new], key[new])
+
     def __add__(self, other: Keys) -> Keys:
         return Keys(np.concatenate([self.owner, other.owner]), np.concatenate([self.key, other.key]))
 
@@ -70,7 +78,7 @@ class Sketches:
     size: np.ndarray
     cells: np.ndarray
 
-    @property
+    @cached_property
     def start(self) -> np.ndarray:
         return np.concatenate([[0], np.cumsum(self.size * TABLES)])
 
@@ -95,11 +103,11 @@ class Sketches:
         owner = np.repeat(np.arange(len(self.size)), self.size * TABLES)
         found = Keys(owner[:0], self.cells[:0])
         for _ in range(ROUNDS):
-            single = np.flatnonzero((left.cells != 0) & (checked(left.cells) == left.cells))
+            held = np.flatnonzero(left.cells)
+            single = held[checked(left.cells[held]) == left.cells[held]]
             if not len(single):
                 break
-            pairs = np.unique(np.rec.fromarrays([owner[single], left.cells[single]], names="owner,key"))
-            pure = Keys(pairs["owner"], pairs["key"])
+            pure = Keys(owner[single], left.cells[single]).distinct()
             left.toggle(pure)
             found += pure
         stuck = np.bincount(owner[left.cells != 0], minlength=len(self.size)) > 0
@@ -123,14 +131,21 @@ def read(marks: list[str]) -> Sketches:
 def laid_out(keys: Keys, size: np.ndarray) -> tuple[Sketches, np.ndarray]:
     """``keys`` in tables of at least ``size`` from which they can be recovered, and how many these are
     for each text. A digest that occurs twice cancels itself. Tables that get stuck are doubled."""
-    size = size.copy()
-    while True:
-        sketches = empty(size)
-        sketches.toggle(keys)
-        found, whole = sketches.peeled()
-        if whole.all():
-            return sketches, np.bincount(found.owner, minlength=len(size))
-        size[~whole] *= 2
+    size, count = size.copy(), np.zeros(len(size), np.int64)
+    stuck = np.arange(len(size))
+    left = keys
+    while len(stuck):
+        tried = empty(size[stuck])
+        tried.toggle(left)
+        found, whole = tried.peeled()
+        count[stuck[whole]] = np.bincount(found.owner, minlength=len(stuck))[whole]
+        left = left.of(~whole)
+        left.owner = (np.cumsum(~whole) - 1)[left.owner]
+        stuck = stuck[~whole]
+        size[stuck] *= 2
+    sketches = empty(size)
+    sketches.toggle(keys)
+    return sketches, count
 
 
 def likeness(left: Sketches, right: Sketches) -> np.ndarray:
