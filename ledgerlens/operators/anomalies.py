@@ -180,8 +180,8 @@ def duplicate_attribution(events: DataFrame, reported: DataFrame) -> DataFrame:
     """Checkouts paired with same-day reported channel revenue, for users with several pairs.
 
     Pair counts per user are computed from per-day reported row counts, without first
-    building the pairs, and joined back: a one-to-one join on user_id that adaptive
-    execution can split if one user dominates.
+    building the pairs, and joined to the checkouts, which adaptive execution can split if
+    one user dominates. Pairs are built last, where the checkouts lie, so none is shuffled.
     """
     c = checkouts(events).select("user_id", "ts", "date")
     rd = sized_broadcast(daily_reported(reported).select("date", "channel", "revenue"))
@@ -192,8 +192,7 @@ def duplicate_attribution(events: DataFrame, reported: DataFrame) -> DataFrame:
         .agg(F.sum("k").alias("match_count"))
         .where(F.col("match_count") > 1)
     )
-    pairs = c.join(rd, "date")
-    return pairs.join(counts, "user_id").select(
+    return c.join(per_day, "date", "left_semi").join(counts, "user_id").join(rd, "date").select(
         "user_id",
         "ts",
         "date",

@@ -21,13 +21,13 @@ _EVENT_FIELDS = ("ts", "user_id", "event_type", "channel", "campaign_id")
 def first_delivery(df: DataFrame, key: str = "event_id", order: str = "ingested_at") -> DataFrame:
     """Keep, for each ``key``, the rows with the smallest ``order`` (the first delivery).
 
-    The minimum per key is a hash aggregation over two fixed-width columns, partially
-    aggregated map-side; the rows are then joined back on the key alone, so the small
-    side keeps its partitioning and the wide rows are shuffled once and never sorted
-    map-side. Copies of one key are few, so no key can dominate a task.
+    Most keys come once, so only the repeated ones are looked up when the rows are joined to
+    their first delivery. Those few fit a hash table in each task; the wide rows are shuffled
+    once and never sorted, so they don't spill. Rows with a null key are left out.
     """
-    firsts = df.groupBy(key).agg(F.min(order).alias("_first_at"))
-    return df.join(firsts, key).where(F.col(order).eqNullSafe(F.col("_first_at"))).drop("_first_at")
+    repeated = df.groupBy(key).agg(F.min(order).alias("_first_at"), F.count("*").alias("_rows")).where("_rows > 1").drop("_rows")
+    found = df.where(F.col(key).isNotNull()).join(repeated.hint("shuffle_hash"), key, "left")
+    return found.where(F.col("_first_at").isNull() | (F.col(order) == F.col("_first_at"))).drop("_first_at")
 
 
 CANONICAL_TIME = "event_ts"

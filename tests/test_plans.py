@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 
+from builders import D, events, reported
+from ledgerlens.operators import anomalies
 from ledgerlens.plans import jobs
+from ledgerlens.sources import first_delivery
 
 NOT_PLANNED = {
     # These run Spark actions (writes, streams) when called, so they are checked elsewhere.
@@ -40,3 +44,30 @@ def test_filters_and_columns_reach_the_scan(spark, data_root):
     dv = _plan(jobs.daily_variance(spark, os.path.join(data_root, "sf0.001")))
     assert "ReadSchema: struct<report_date:date,channel:string,reported_revenue:decimal(12,2)>" in dv
     assert "ReadSchema: struct<product_id:string,actual_revenue:decimal(12,2),invoice_date:date>" in dv
+
+
+def test_first_deliveries_are_found_without_sorting_the_events(spark):
+    at = lambda hour: dt.datetime(2024, 7, 1, hour)
+    feed = events(spark, [
+        (1, "2024-01-01", "u1", "click", "Search", at(2)), (1, "2024-01-01", "u1", "click", "Social", at(1)),
+        (1, "2024-01-01", "u1", "click", "Email", None), (2, "2024-01-01", "u1", "click", "Search", None),
+        (3, "2024-01-01", "u1", "click", "Search", at(3)), (3, "2024-01-01", "u1", "click", "Search", at(3)),
+        (None, "2024-01-01", "u1", "click", "Search", at(1)),
+    ])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        first = first_delivery(feed)
+        assert "Sort" not in _plan(first)
+        assert sorted((r.event_id, r.channel) for r in first.collect()) == [(1, "Social"), (2, "Search"), (3, "Search"), (3, "Search")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
+def test_attribution_pairs_are_built_after_the_last_shuffle(spark):
+    feed = events(spark, [(1, "2024-01-01", "u1", "checkout"), (2, "2024-01-02", "u2", "checkout")])
+    claims = reported(spark, [(D(2024, 1, 1), "Search", "u1", 5), (D(2024, 1, 1), "Social", "u1", 6), (D(2024, 1, 2), "Search", "u2", 7)])
+    pairs = anomalies.duplicate_attribution(feed, claims)
+    last = next(line for line in _plan(pairs).splitlines() if "Join" in line)
+    assert "BroadcastHashJoin [date#" in last
+    assert sorted((r.user_id, r.channel, r.match_count) for r in pairs.collect()) == [("u1", "Search", 2), ("u1", "Social", 2)]
