@@ -138,15 +138,18 @@ def describe_categorical(events: DataFrame, columns=EVENT_TEXT_COLUMNS) -> DataF
         ).alias("kv")
     ).select("kv.*").where(F.col("value").isNotNull())
     freq = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    g = freq.groupBy("column_name").agg(
-        F.sum("n").cast("bigint").alias("count"),
-        F.count(F.lit(1)).alias("unique"),
-        F.min(F.struct((-F.col("n")).alias("neg"), F.col("value"))).alias("top"),
-    )
-    listed = g.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
-    return listed.join(g, "column_name", "left").select(
-        "column_name", F.coalesce("count", F.lit(0)).cast("bigint").alias("count"),
-        F.coalesce("unique", F.lit(0)).cast("bigint").alias("unique"), F.col("top.value").alias("top"), (-F.col("top.neg")).cast("bigint").alias("freq")
+    # One group for each column would be sorted to find its smallest text, so each column has its own aggregates instead.
+    found = []
+    for c in columns:
+        here = F.col("column_name") == c
+        found.append(F.struct(
+            F.lit(c).alias("column_name"),
+            F.coalesce(F.sum(F.when(here, F.col("n"))), F.lit(0)).cast("bigint").alias("count"),
+            F.count_if(here).alias("unique"),
+            F.min(F.when(here, F.struct((-F.col("n")).alias("neg"), F.col("value")))).alias("top"),
+        ))
+    return freq.agg(F.array(*found).alias("found")).select(F.inline("found")).select(
+        "column_name", "count", "unique", F.col("top.value").alias("top"), (-F.col("top.neg")).cast("bigint").alias("freq")
     )
 
 

@@ -8,7 +8,7 @@ import os
 import pytest
 
 from builders import D, events, reported
-from ledgerlens.operators import anomalies
+from ledgerlens.operators import anomalies, profile
 from ledgerlens.plans import jobs
 from ledgerlens.sources import first_delivery
 
@@ -71,3 +71,8 @@ def test_attribution_pairs_are_built_after_the_last_shuffle(spark):
     last = next(line for line in _plan(pairs).splitlines() if "Join" in line)
     assert "BroadcastHashJoin [date#" in last
     assert sorted((r.user_id, r.channel, r.match_count) for r in pairs.collect()) == [("u1", "Search", 2), ("u1", "Social", 2)]
+
+
+def test_text_profile_sorts_no_values(spark):
+    feed = events(spark, [(1, "2024-01-01", "u1", "click"), (2, "2024-01-02", "u2", "click")])
+    assert "Sort [" not in _plan(profile.describe_categorical(feed))
