@@ -72,3 +72,19 @@ def test_a_very_long_text_is_judged_like_a_short_one(length):
     part = "the quick brown fox jumps over the lazy dog "
     (short,), (long,) = (next(language.profiles([t])) for t in (part * 10, (part * (length // len(part) + 1))[:length]))
     assert short @ long > 0.99
+
+
+def test_many_texts_need_little_memory():
+    code = """
+import random, resource
+from ledgerlens.llm.language import profiles
+words = ["".join(random.choices("abcdefghijklmnoprstu", k=6)) for _ in range(3000)]
+texts = [" ".join(random.choices(words, k=450)) for _ in range(2000)]
+list(profiles(["warm up"]))
+used = resource.getrusage(resource.RUSAGE_SELF).ru_maxrss
+for _ in profiles(texts):
+    pass
+print((resource.getrusage(resource.RUSAGE_SELF).ru_maxrss - used) // 1024)
+"""
+    done = subprocess.run([sys.executable, "-c", code], capture_output=True, text=True, check=True)
+    assert int(done.stdout) < 75
