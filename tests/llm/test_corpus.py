@@ -221,3 +221,10 @@ def test_classifiers_score_every_row(spark):
     assert scores[0] < 0.5 and len(scores) == 4
     assert [r["score"] for r in quality.score_quality(new, quality.train(sample.limit(0))).collect()] == [0.5] * 4
     assert toxicity.score_toxicity(new, toxicity.train(sample.limit(0))).count() == 4
+
+
+def test_languages_are_identified_once_when_rows_are_chosen_by_them(spark):
+    known = documents(spark, ["una casa", "12", None])
+    found = language.identify(known, {"es": next(language.profiles(["una casa"]))[0]}).where("lang_pred <> 'und'")
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert [(r["doc_id"], r["lang_pred"]) for r in found.collect()] == [(0, "es")]
