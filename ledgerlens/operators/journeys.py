channel_removal: work out each journey once instead of once per count

Symptom: channel_removal read the stored events about a dozen times. On 3.2 million events a run took 130 CPU seconds and shuffled 703 MB.
Evidence: Steps within hours, steps between hours, journey ends and journey counts each repeated the join of events to their user's first conversion, and each join counted the events per user twice.
Fix: Journeys are worked out once and kept on the executors' disks until both counts are done. Only converters are joined to the events, and the join looks for frequent keys in a single pass. Tokens and manifests use the same join; their results are the same, their cost was not measured.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1870 -> 1125 s, shuffle 7.23 -> 5.18 GB, spill 0.00 -> 0.00 GB, read 6.69 -> 4.49 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 482 -> 308 MB; at 6 GB of input CPU 7750 -> 4082 s, shuffle 46.47 -> 32.05 GB, spill 0.00 -> 0.00 GB, read 47.79 -> 28.02 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 403 -> 336 MB; with hot keys, at 1 GB of input CPU 1757 -> 1075 s, shuffle 6.78 -> 4.90 GB, spill 0.00 -> 0.00 GB, read 6.64 -> 4.39 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 487 -> 310 MB.

@@ -8,6 +8,7 @@ each hour, a row or two, is ordered per user.
 from __future__ import annotations
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,13 +67,18 @@ def site_visits(events: DataFrame, spend: DataFrame, by: str = "channel", funnel
 
 def channel_touches(spend: DataFrame, events: DataFrame, by: str = "channel", funnel: FunnelSpec = STANDARD_FUNNEL) -> DataFrame:
     """``user_id``, channel, ``at``, ``hour`` and ``converted`` of each event on a journey: a user's events with
-    a spend channel's tag, up to and including the first conversion if there is one."""
+    a spend channel's tag, up to and including the first conversion if there is one.
+
+    ``before`` and ``after`` are the channels of the touches next to it in the same hour, null at the hour's ends.
+    """
     known = valid_events(events, keep=("ts", "user_id", "event_type", "channel")).where(F.col("user_id").isNotNull())
     timed = known.select("user_id", "event_type", tag_key("channel").alias("_tag"), moment().alias("at"), _hour().alias("hour"))
-    users = timed.groupBy("user_id").agg(F.min(F.when(F.col("event_type") == funnel.conversion, F.col("at"))).alias("converted_at"))
+    converters = timed.where(F.col("event_type") == funnel.conversion).groupBy("user_id").agg(F.min("at").alias("converted_at"))
     tagged = timed.join(_tags(spend, by), "_tag").select("user_id", by, "at", "hour")
-    return join_by_share(tagged, users, "user_id").where("converted_at IS NULL OR at <= converted_at").select(
-        "user_id", by, "at", "hour", F.col("converted_at").isNotNull().alias("converted"))
+    in_hour = Window.partitionBy("user_id", "hour").orderBy("at")
+    return join_by_share(tagged, converters, "user_id", "left").where("converted_at IS NULL OR at <= converted_at").select(
+        "user_id", by, "at", "hour", F.col("converted_at").isNotNull().alias("converted"),
+        F.lag(by).over(in_hour).alias("before"), F.lead(by).over(in_hour).alias("after"))
 
 
 def journey_steps(touches: DataFrame, by: str = "channel") -> DataFrame:
@@ -80,15 +86,18 @@ def journey_steps(touches: DataFrame, by: str = "channel") -> DataFrame:
 
     Steps within one channel are left out. They don't change where a journey ends.
     """
-    in_hour = Window.partitionBy("user_id", "hour").orderBy("at")
-    within = touches.select(F.lag(by).over(in_hour).alias("source"), F.col(by).alias("target"), F.lit(False).alias("converted")).where("source IS NOT NULL")
-    hours = touches.groupBy("user_id", "hour").agg(F.min_by(by, "at").alias("first"), F.max_by(by, "at").alias("last"), F.max("converted").alias("converted"))
+    within = touches.where("before IS NOT NULL").select(F.col("before").alias("source"), F.col(by).alias("target"), F.lit(False).alias("converted"))
+    hours = touches.where("before IS NULL OR after IS NULL").groupBy("user_id", "hour").agg(
+        F.max(F.when(F.col("before").isNull(), F.col(by))).alias("first"), F.max(F.when(F.col("after").isNull(), F.col(by))).alias("last"),
+        F.max("converted").alias("converted"))
     by_user = Window.partitionBy("user_id").orderBy("hour")
     linked = hours.select("first", "last", "converted", F.lag("last").over(by_user).alias("before"), F.lead("hour").over(by_user).alias("next_hour"))
-    entries = linked.select(F.col("before").alias("source"), F.col("first").alias("target"), F.lit(False).alias("converted"))
-    ends = linked.where("next_hour IS NULL").select(F.col("last").alias("source"), F.lit(None).cast("string").alias("target"), "converted")
-    steps = within.unionByName(entries).unionByName(ends)
-    return steps.where("NOT source <=> target").groupBy("source", "target", "converted").agg(F.count("*").alias("n"))
+    # Each hour is entered once. Only a journey's last hour also ends it; for the others the second row steps from null to null.
+    ended = F.when(F.col("next_hour").isNull(), F.col("last"))
+    between = linked.select(F.stack(
+        F.lit(2), F.col("before"), F.col("first"), F.lit(False), ended, F.lit(None).cast("string"), F.col("converted"),
+    ).alias("source", "target", "converted"))
+    return within.unionByName(between).where("NOT source <=> target").groupBy("source", "target", "converted").agg(F.count("*").alias("n"))
 
 
 def conversion_chance(steps: list[tuple], channels: list[str], removed: str | None = None) -> float:
@@ -112,18 +121,23 @@ def conversion_chance(steps: list[tuple], channels: list[str], removed: str | No
 def channel_removal(spend: DataFrame, events: DataFrame, by: str = "channel", funnel: FunnelSpec = STANDARD_FUNNEL) -> DataFrame:
     """The share and number of conversions that would be lost if a channel were switched off, per spend channel.
 
-    Only step counts between pairs of channels reach the driver, which solves one small linear
-    system per channel. ``events`` should be stored valid events, since they are read several times.
+    Only step counts between pairs of channels and journey counts of each channel reach the driver, which
+    solves one small linear system per channel. Both counts need every touch, so touches are kept on the
+    executors' disks until they are counted. ``events`` should be stored valid events, since they are read several times.
     """
-    touches = channel_touches(spend, events, by, funnel)
-    steps = [tuple(r) for r in journey_steps(touches, by).collect()]
+    touches = channel_touches(spend, events, by, funnel).drop("at").persist(StorageLevel.DISK_ONLY)
+    try:
+        steps = [tuple(r) for r in journey_steps(touches, by).collect()]
+        journeys = touches.groupBy("user_id", by).agg(F.max("converted").alias("converted")).groupBy(by).agg(
+            F.count("*").alias("journeys"), F.count_if("converted").alias("conversions"))
+        found = {r[0]: (r["journeys"], r["conversions"]) for r in journeys.collect()}
+    finally:
+        touches.unpersist()
     channels = sorted(r[0] for r in channel_lookup(spend_rows(spend), by).select(by).collect())
     whole = conversion_chance(steps, channels)
     all_converted = sum(n for _, target, converted, n in steps if target is None and converted)
-    effects = [(c, 1 - conversion_chance(steps, channels, c) / whole if whole else None) for c in channels]
-    found = touches.select("user_id", by, "converted").distinct().groupBy(by).agg(
-        F.count("*").alias("journeys"), F.count_if("converted").alias("conversions"))
-    effect = spend.sparkSession.createDataFrame(effects, f"`{by}` string, removal_effect double")
-    return effect.join(found, by, "left").select(
-        by, *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("journeys", "conversions")), "removal_effect",
-        (F.col("removal_effect") * all_converted).alias("lost_conversions"))
+    rows = []
+    for channel in channels:
+        effect = 1 - conversion_chance(steps, channels, channel) / whole if whole else None
+        rows.append((channel, *found.get(channel, (0, 0)), effect, None if effect is None else effect * all_converted))
+    return spend.sparkSession.createDataFrame(rows, f"`{by}` string, journeys bigint, conversions bigint, removal_effect double, lost_conversions double")

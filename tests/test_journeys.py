@@ -7,11 +7,12 @@ import os
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 import builders as b
 from ledgerlens.operators import closing, journeys
 from ledgerlens.plans import runs
-from ledgerlens.sources import load_ledgers
+from ledgerlens.sources import canonical_events, load_ledgers
 from ledgerlens.sources.versioned import read_current
 
 D = dt.date
@@ -70,6 +71,24 @@ def test_steps_equal_those_of_whole_journeys(spark, data_root):
     assert journeys.conversion_chance(steps, channels) == pytest.approx(sum(c for _, c in paths) / len(paths))
 
 
+def test_removal_reads_the_events_a_few_times_and_keeps_nothing(spark):
+    rows = [(1, "2024-01-01 10:00:00", "u1", "page_view", "Search"), (2, "2024-01-01 10:05:00", "u1", "checkout", "Social"),
+            (3, "2024-01-01 10:00:00", "u2", "page_view", "Social"), (4, "2024-01-01 12:00:00", "u2", "page_view", "Search")]
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(user):
+        read.add(1)
+        return user
+
+    stored = canonical_events(b.events(spark, rows)).localCheckpoint()
+    events = stored.withColumn("user_id", F.udf(seen, "string").asNondeterministic()("user_id"))
+    kept = spark.sparkContext._jsc.getPersistentRDDs().size()
+    got = journeys.channel_removal(b.spend(spark, [(D(2024, 1, 1), "Search", 1), (D(2024, 1, 1), "Social", 1)]), events).collect()
+    assert {r[0]: tuple(r)[1:3] for r in got} == {"Search": (2, 1), "Social": (2, 1)}
+    assert 0 < read.value <= 5 * len(rows)
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == kept
+
+
 def test_a_close_on_top_of_earlier_ones_equals_a_full_close(spark, data_root, scratch):
     led = load_ledgers(spark, os.path.join(data_root, "odd"))
     rows = lambda df: sorted(map(str, df.select(sorted(df.columns)).collect()))

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import pytest
 
 from ledgerlens.plans import runs
-from ledgerlens.sources import MissingColumnError, parse_temporal, read_table, stored_events, valid_events
+from ledgerlens.sources import MissingColumnError, joins, parse_temporal, read_table, stored_events, valid_events
 
 
 def _write(path: str, text: str) -> None:
@@ -77,3 +78,15 @@ def test_events_are_stored_once_until_the_feed_changes(spark, data_root, scratch
     assert "PartitionFilters: [isnotnull(event_date" in days._jdf.queryExecution().toString()
     source.limit(5).write.mode("append").parquet(f"{scratch}/funnel_events.parquet")
     assert stored_events(spark, scratch).inputFiles() != first.inputFiles()
+
+
+@pytest.mark.parametrize("share", [1, 3, 1 << 12])
+def test_joining_by_share_gives_the_same_rows_however_many_keys_are_frequent(spark, monkeypatch, share):
+    monkeypatch.setattr(joins, "FREQUENT_SHARE", share)
+    rows = spark.createDataFrame([("hot", 1), ("hot", 2), ("hot", 2), ("cold", 3), ("alone", 4), (None, 5)], "k string, n int")
+    values = spark.createDataFrame([("hot", "a"), ("cold", None), ("unused", "c"), (None, "d")], "k string, v string")
+    found = lambda *how: Counter(tuple(r) for r in joins.join_by_share(rows, values, "k", *how).select("k", "n", "v").collect())
+    both = Counter([("hot", 1, "a"), ("hot", 2, "a"), ("hot", 2, "a"), ("cold", 3, None)])
+    assert found() == both
+    assert found("left") == both + Counter([("alone", 4, None)])
+    assert joins.join_by_share(rows.limit(0), values, "k", "left").collect() == []
