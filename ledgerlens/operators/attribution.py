touch_attribution: find converters without a touch in the same pass as the credits

Symptom: touch_attribution read the stored events about nine times. On 3.2 million events a run took 72 CPU seconds and shuffled 499 MB.
Evidence: The join of events to first conversions was worked out once for the credits and again to find converters without a touch. First conversions were derived anew for each branch of the join.
Fix: Conversions without a channel stay among the touches, so converters without a touch come out of the credits. First conversions are stored once, and the planner knows their size when it picks a join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1241 -> 973 s, shuffle 5.16 -> 4.38 GB, spill 0.00 -> 0.00 GB, read 4.61 -> 2.95 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 348 -> 310 MB; at 6 GB of input CPU 5788 -> 3701 s, shuffle 32.67 -> 27.24 GB, spill 0.00 -> 0.00 GB, read 32.87 -> 19.13 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 346 -> 336 MB; with hot keys, at 1 GB of input CPU 1354 -> 909 s, shuffle 4.81 -> 4.14 GB, spill 0.00 -> 0.00 GB, read 4.57 -> 2.94 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 348 -> 310 MB.

@@ -28,6 +28,7 @@ from ledgerlens.functions import (
     round_ratio,
     strip_blanks,
 )
+from ledgerlens.llm.storage import stored
 from ledgerlens.model import CAC_TARGET, MONEY, STANDARD_FUNNEL, FunnelSpec
 from ledgerlens.sources.joins import join_by_share
 from ledgerlens.sources import (
@@ -270,35 +271,36 @@ def touch_attribution(
     with a null channel, so each credit column adds up to all converters.
 
     A user's touches fold into a first and a last one per channel, which Spark merges before and
-    after the shuffle, so a user's history is never gathered or sorted. ``events`` should be
-    stored valid events, since they are read several times.
+    after the shuffle, so a user's history is never gathered or sorted. Conversions stay among the
+    touches even without a channel, so converters without a touch are found in the same pass.
+    First conversions are stored, so their size is known when the join to the touches is planned.
+    ``events`` should be stored valid events, since they are read several times.
     """
     totals = spend_rows(spend).groupBy(by).agg(F.sum(F.coalesce("spend", F.lit(0))).cast(MONEY).alias("spend"))
     ev = valid_events(events, keep=("ts", "user_id", "event_type", "channel")).where(F.col("user_id").isNotNull())
     timed = ev.select("user_id", "event_type", tag_key("channel").alias("_tag"), moment().alias("at"))
-    converted = timed.where(F.col("event_type") == funnel.conversion).groupBy("user_id").agg(F.min("at").alias("converted_at"))
-    tagged = timed.join(sized_broadcast(channel_lookup(spend_rows(spend), by)), "_tag").select("user_id", by, "at")
+    is_conversion = F.col("event_type") == funnel.conversion
+    converted = stored(timed.where(is_conversion).groupBy("user_id").agg(F.min("at").alias("converted_at")))
+    lookup = sized_broadcast(channel_lookup(spend_rows(spend), by))
+    tagged = timed.join(lookup, "_tag", "left").where(F.col(by).isNotNull() | is_conversion).select("user_id", by, "at")
 
     touched = (
         join_by_share(tagged, converted, "user_id").where("at <= converted_at")
         .groupBy("user_id", by).agg(F.min("at").alias("first"), F.max("at").alias("last"))
     )
     user = Window.partitionBy("user_id")  # one row per channel
-    credit = touched.select(
+    credited = touched.withColumn("channels", F.count(by).over(user)).where(F.col(by).isNotNull() | (F.col("channels") == 0))
+    credit = credited.select(
         by, (F.col("first") == F.min("first").over(user)).alias("is_first"), (F.col("last") == F.max("last").over(user)).alias("is_last"),
         (F.lit(1.0) / F.count("*").over(user)).alias("part"),
     ).groupBy(by).agg(F.count_if("is_first").alias("first_touch"), F.count_if("is_last").alias("last_touch"), F.sum("part").alias("linear"))
-    untouched = converted.join(touched.select("user_id").distinct(), "user_id", "left_anti").agg(F.count("*").alias("n")).where("n > 0")
-
-    channels = totals.where(F.col(by).isNotNull()).join(credit, by, "left").select(
-        by, "spend", *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("first_touch", "last_touch")),
-        F.coalesce("linear", F.lit(0.0)).alias("linear"))
-    nobody = untouched.select(
-        F.lit(None).cast("string").alias(by), F.lit(0).cast(MONEY).alias("spend"), F.col("n").alias("first_touch"), F.col("n").alias("last_touch"),
-        F.col("n").cast("double").alias("linear"))
+
+    # Converters without a touch have a null channel, which matches no spend and so keeps a row of its own.
+    credits = totals.where(F.col(by).isNotNull()).join(credit, by, "full").select(
+        by, F.coalesce("spend", F.lit(0)).cast(MONEY).alias("spend"),
+        *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("first_touch", "last_touch")), F.coalesce("linear", F.lit(0.0)).alias("linear"))
     cost = lambda c: F.when(F.col(c) > 0, F.col("spend").cast("double") / F.col(c))
-    return channels.unionByName(nobody).select(
-        "*", cost("first_touch").alias("first_cac"), cost("last_touch").alias("last_cac"), cost("linear").alias("linear_cac"))
+    return credits.select("*", cost("first_touch").alias("first_cac"), cost("last_touch").alias("last_cac"), cost("linear").alias("linear_cac"))
 
 
 def cac_trend(

@@ -15,7 +15,7 @@ import builders as b
 from ledgerlens.model import SIGNUP_FUNNEL
 from ledgerlens.operators import anomalies, attribution, audits, orders, roas
 from ledgerlens.plans import runs
-from ledgerlens.sources import load_ledgers, signup_steps
+from ledgerlens.sources import canonical_events, load_ledgers, signup_steps
 from ledgerlens.sources.versioned import current_run, read_current
 
 D = dt.date
@@ -38,6 +38,26 @@ def test_touch_credits_by_hand(spark):
     assert got["Video"][4:] == (None, None, None) and got[None][4:] == (0.0, 0.0, 0.0)
 
 
+def test_touch_credits_with_repeated_spellings_and_few_reads(spark):
+    # Two spellings of one channel both match its tag. u2 converts untagged after a touch, u3 without any; a null user counts nowhere.
+    spend = b.spend(spark, [(D(2024, 1, 1), "Search", 10), (D(2024, 1, 1), "SEARCH", 10), (None, "Video", 10)])
+    rows = [(1, "2024-01-01 10:00:00", "u1", "checkout", "search"), (2, "2024-01-01 10:00:00", "u2", "page_view", "Search"), (3, "2024-01-01 11:00:00", "u2", "checkout", None),
+            (4, "2024-01-01 10:00:00", "u3", "checkout", "Video"), (5, "2024-01-01 10:00:00", None, "checkout", "Search")]
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(user):
+        read.add(1)
+        return user
+
+    stored = canonical_events(b.events(spark, rows)).localCheckpoint()
+    events = stored.withColumn("user_id", F.udf(seen, "string").asNondeterministic()("user_id"))
+    got = {r[0]: tuple(map(float, r[2:5])) for r in attribution.touch_attribution(spend, events).collect()}
+    assert got == {"Search": (2, 2, 1), "SEARCH": (2, 2, 1), None: (1, 1, 1)}
+    assert 0 < read.value <= 4 * len(rows)
+    none = attribution.touch_attribution(spend, stored.limit(0)).collect()
+    assert {r[0]: tuple(map(float, r[1:5])) for r in none} == {"Search": (10, 0, 0, 0), "SEARCH": (10, 0, 0, 0)}
+
+
 def test_each_cause_by_hand(spark):
     day, close = D(2024, 3, 1), D(2024, 3, 10)
     reported = b.reported(spark, [
