@@ -195,15 +195,19 @@ def cac_date_overlap(
 
     A user counts once per channel over the period. Channels with no customers have
     no row.
+
+    Users are counted per set of channels, of which there are few, and only then per channel.
+    So no row is made for each user and channel, however many channels are active on a day.
     """
     rows = spend_rows(spend)
-    active = sized_broadcast(rows.select("date", by).distinct())
+    active = sized_broadcast(rows.groupBy("date").agg(F.array_sort(F.collect_set(by)).alias("channels")))
     totals = rows.groupBy(by).agg(F.sum(F.coalesce("spend", F.lit(0))).cast(MONEY).alias("spend"))
+    users = converters(events, funnel).join(active, "date").groupBy("user_id").agg(
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("channels")))).alias("channels"))
     cust = (
-        converters(events, funnel)
-        .join(active, "date")
-        .groupBy(by)
-        .agg(F.count_distinct("user_id").alias("customers"))
+        users.groupBy("channels").agg(F.count("*").alias("users"))
+        .select(F.explode("channels").alias(by), "users")
+        .groupBy(by).agg(F.sum("users").alias("customers"))
     )
     return cust.join(totals, by).select(
         F.col(by),

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 import pytest
 
-from builders import D, events, reported
-from ledgerlens.operators import anomalies, profile
+from builders import D, events, reported, spend
+from ledgerlens.operators import anomalies, attribution, profile
 from ledgerlens.plans import jobs
 from ledgerlens.sources import first_delivery
 
@@ -73,6 +74,21 @@ def test_attribution_pairs_are_built_after_the_last_shuffle(spark):
     assert sorted((r.user_id, r.channel, r.match_count) for r in pairs.collect()) == [("u1", "Search", 2), ("u1", "Social", 2)]
 
 
+def test_overlap_counts_users_without_a_row_per_user_and_channel(spark):
+    day = lambda n: D(2024, 1, n)
+    paid = spend(spark, [
+        (day(1), "Search", 10), (day(1), "Search", None), (day(1), "Social", 30), (day(2), "Social", 30), (day(2), "Email", 5), (day(3), "Video", 7), (None, "Radio", 9),
+    ])
+    feed = events(spark, [
+        (1, "2024-01-01", "u1", "checkout"), (2, "2024-01-01 10:00:00", "u1", "checkout"), (3, "2024-01-02", "u1", "checkout"), (4, "2024-01-02", "u2", "checkout"),
+        (4, "2024-01-02", "u2", "checkout"), (5, "2024-01-01", None, "checkout"), (6, "2024-01-09", "u3", "checkout"), (7, "2024-01-03", "u3", "page_view"),
+    ])
+    found = attribution.cac_date_overlap(paid, feed)
+    assert not re.search(r"keys=\[(channel#\d+, user_id|user_id#\d+, channel)#", _plan(found))
+    assert {tuple(r) for r in found.collect()} == {("Search", 10.0, 1), ("Social", 30.0, 2), ("Email", 2.5, 2)}
+    assert attribution.cac_date_overlap(paid, feed.limit(0)).collect() == []
+
+
 def test_text_profile_sorts_no_values(spark):
     feed = events(spark, [(1, "2024-01-01", "u1", "click"), (2, "2024-01-02", "u2", "click")])
     assert "Sort [" not in _plan(profile.describe_categorical(feed))
